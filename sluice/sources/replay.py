@@ -1,0 +1,59 @@
+"""Replay an archive as a stream, in arrival order.
+
+The archive is range-partitioned on its arrival column and written as one
+file per slice; the files' modification times are then set in slice order,
+so a file stream source reading one file per trigger sees the rows in
+arrival order, a slice per micro-batch.  Rows that share an arrival value
+always land in the same slice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return hpath.getFileSystem(conf), hpath
+
+
+def land_in_order(archive: DataFrame, order_col: str, slices: int, dest: str) -> list[str]:
+    """Write ``archive`` under ``dest`` as ``slices`` files in ``order_col`` order.
+
+    Returns the data files in replay order.  ``dest`` must be a new folder.
+    """
+    spark = archive.sparkSession
+    (archive.repartitionByRange(slices, F.col(order_col))
+     .sortWithinPartitions(order_col)
+     .write.mode("errorifexists").parquet(dest))
+    fs, root = _hadoop_fs(spark, dest)
+    files = sorted(
+        (st.getPath().toString() for st in fs.listStatus(root)
+         if st.getPath().getName().startswith("part-")),
+        key=lambda p: p.rsplit("/", 1)[-1])
+    base = int(spark.sparkContext._jvm.System.currentTimeMillis()) - 1000 * (len(files) + 1)
+    for i, name in enumerate(files):
+        f_fs, f_path = _hadoop_fs(spark, name)
+        f_fs.setTimes(f_path, base + 1000 * i, -1)
+    return files
+
+
+def move_files(spark: SparkSession, files: list[str], dest: str) -> None:
+    """Move already-written files into ``dest``, keeping their order of times.
+
+    Used to feed a topic folder in steps: files become visible to a stream
+    only when they are moved in.
+    """
+    fs, root = _hadoop_fs(spark, dest)
+    fs.mkdirs(root)
+    jvm = spark.sparkContext._jvm
+    for name in files:
+        f_fs, f_path = _hadoop_fs(spark, name)
+        mtime = f_fs.getFileStatus(f_path).getModificationTime()
+        target = jvm.org.apache.hadoop.fs.Path(root, f_path.getName())
+        if not f_fs.rename(f_path, target):
+            raise IOError(f"could not move {name} to {dest}")
+        fs.setTimes(target, mtime, -1)

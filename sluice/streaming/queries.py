@@ -1,0 +1,158 @@
+"""Named streaming queries over the archived tables, replayed in arrival order.
+
+Each query lays the archive out as a topic folder (one file per arrival
+slice, oldest first, see :mod:`sluice.sources.replay`), runs its streaming
+job over it with a checkpoint, and returns what the job's sink holds once
+the stream is drained.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sluice.operators import quality
+from sluice.plans import router, tweet_queries
+from sluice.session import run_dir
+from sluice.sources import messages, replay, schemas
+from sluice.sources.tables import read_table
+from sluice.streaming import counts, sinks
+from sluice.streaming import router as stream_router
+
+#: Number of arrival slices, hence micro-batches, a replayed archive becomes.
+REPLAY_SLICES = 8
+
+LANDED_LINE = T.StructType(schemas.TEXT_LINES.fields + [T.StructField("modified_at", T.TimestampType())])
+
+
+def replay_messages(spark: SparkSession, base_dir: str, folder: str,
+                    slices: int = REPLAY_SLICES) -> list[str]:
+    """Lay ``tweet_messages`` out under ``folder`` in pull-time order."""
+    return replay.land_in_order(read_table(spark, base_dir, "tweet_messages"), "pull_time", slices, folder)
+
+
+def replay_lines(spark: SparkSession, base_dir: str, folder: str, slices: int = REPLAY_SLICES) -> list[str]:
+    """Lay every text line out under ``folder`` in its file's modification order."""
+    files = read_table(spark, base_dir, "text_files").select("file_id", "modified_at")
+    lines = read_table(spark, base_dir, "text_lines").join(files, "file_id").select(*LANDED_LINE.names)
+    return replay.land_in_order(lines, "modified_at", slices, folder)
+
+
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.readStream.schema(LANDED_LINE).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+# -- router -------------------------------------------------------------------
+
+def tweet_router_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic through the router; return the store's routed rows."""
+    work = run_dir(spark, "router-stream")
+    replay_messages(spark, base_dir, f"{work}/topic")
+    query = stream_router.start(spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint")
+    sinks.run_to_end(query)
+    return router.read_store(spark, f"{work}/store")
+
+
+def tweet_router_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop the router after part of the topic, restart from its checkpoint, finish.
+
+    The topic first holds the earlier half of the arrival slices; the first
+    run drains them and stops.  The later half then lands and a second run
+    resumes from the saved progress.  The store's rows over both runs are
+    returned.
+    """
+    work = run_dir(spark, "router-restart")
+    staged = replay_messages(spark, base_dir, f"{work}/staged")
+    topic, store, checkpoint = f"{work}/topic", f"{work}/store", f"{work}/checkpoint"
+    half = max(1, len(staged) // 2)
+    replay.move_files(spark, staged[:half], topic)
+    sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint))
+    replay.move_files(spark, staged[half:], topic)
+    sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint))
+    return router.read_store(spark, store)
+
+
+def router_batch_stream_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Multiset difference between the batch backfill and the replayed stream."""
+    batch = tweet_queries.tweet_router_backfill(spark, base_dir)
+    stream = tweet_router_job(spark, base_dir)
+    return quality.multiset_diff(batch, stream, "batch_only", "stream_only")
+
+
+def message_stream_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic as a stream of distinct messages: id, payload and message time."""
+    work = run_dir(spark, "message-stream")
+    replay_messages(spark, base_dir, f"{work}/topic")
+    stream = messages.distinct_stream(messages.read_stream(spark, f"{work}/topic"))
+    view = messages.message_view(stream)
+    sinks.run_to_end(sinks.start_append(view, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select("message_id", "value", "timestamp")
+
+
+# -- counts -------------------------------------------------------------------------
+
+def _run_updates(spark: SparkSession, work: str, df: DataFrame, trigger: dict | None = None,
+                 output_mode: str = "update") -> DataFrame:
+    sinks.run_to_end(sinks.start_updates(df, f"{work}/firings", f"{work}/checkpoint",
+                                         output_mode=output_mode, trigger=trigger))
+    return sinks.read_firings(spark, f"{work}/firings")
+
+
+def streaming_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts maintained as text files arrive; the final state."""
+    work = run_dir(spark, "stream-words")
+    replay_lines(spark, base_dir, f"{work}/landing")
+    firings = _run_updates(spark, work, counts.word_counts(_line_stream(spark, f"{work}/landing")))
+    return sinks.latest_values(firings, ["word"], ["count"])
+
+
+def streaming_windowed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-minute window word counts maintained as timed lines arrive; the final state."""
+    work = run_dir(spark, "stream-window-words")
+    replay_lines(spark, base_dir, f"{work}/landing")
+    stream = counts.windowed_word_counts(_line_stream(spark, f"{work}/landing"), ["file_id", "line_no"])
+    firings = _run_updates(spark, work, stream)
+    return sinks.latest_values(firings, ["window_start", "window_end", "word"], ["count"])
+
+
+def _routed_topic(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
+    replay_messages(spark, base_dir, f"{work}/topic")
+    return stream_router.routed_stream(messages.read_stream(spark, f"{work}/topic"))
+
+
+def streaming_route_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-route word counts maintained while tweets stream in; the final state."""
+    work = run_dir(spark, "stream-route-words")
+    firings = _run_updates(spark, work, counts.route_word_counts(_routed_topic(spark, base_dir, work)))
+    return sinks.latest_values(firings, ["route", "word"], ["count"])
+
+
+def tweet_window_counts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window counts emitted once each, when the watermark passes the window."""
+    work = run_dir(spark, "stream-window-append")
+    df = counts.tweet_window_counts(_routed_topic(spark, base_dir, work))
+    sinks.run_to_end(sinks.start_append(df, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "route", "count")
+
+
+def tweet_window_counts_update(spark: SparkSession, base_dir: str,
+                               interval: str = counts.DEFAULT_FIRING_INTERVAL) -> DataFrame:
+    """Running window counts fired on a processing-time trigger; each window's last value."""
+    work = run_dir(spark, "stream-window-update")
+    df = counts.tweet_window_counts(_routed_topic(spark, base_dir, work))
+    firings = _run_updates(spark, work, df, trigger={"processingTime": interval})
+    return sinks.latest_values(firings, ["window_start", "window_end", "route"], ["count"])
+
+
+def tweet_window_pane_deltas(spark: SparkSession, base_dir: str,
+                             interval: str = counts.DEFAULT_FIRING_INTERVAL) -> DataFrame:
+    """Every firing of every window in discarding mode: only rows new since the last firing.
+
+    Columns ``window_start, window_end, route, fired_at, count``; summed over
+    firings, a window's counts give its accumulated count.
+    """
+    work = run_dir(spark, "stream-window-deltas")
+    df = counts.tweet_window_counts(_routed_topic(spark, base_dir, work), with_batch_time=True)
+    firings = _run_updates(spark, work, df, trigger={"processingTime": interval})
+    return firings.select("window_start", "window_end", "route", "fired_at", "count")

@@ -72,6 +72,7 @@ def route_messages(first: DataFrame, phrase: str = tf.JOB_PHRASE) -> DataFrame:
     Output adds ``route, tweet_id, tweet_txt, timestamp, user_id,
     screen_name, reject_reason``; ``timestamp`` is the publish time truncated
     to the millisecond for every row, and ``raw`` is the payload unchanged.
+    Tweet fields are null on rejected rows, ``reject_reason`` on accepted ones.
     """
     fields = extract_fields(first)
     names = [name for _, name in tf.REQUIRED_FIELDS]
@@ -80,10 +81,11 @@ def route_messages(first: DataFrame, phrase: str = tf.JOB_PHRASE) -> DataFrame:
              .when(tf.contains_phrase(F.col("tweet_txt"), phrase), F.lit(CLASSIFIED))
              .otherwise(F.lit(GENERAL)))
     keep = [c for c in first.columns if c not in ("data",)]
+    # Rejected rows carry no tweet fields, even those that parsed.
     return fields.select(
         *[F.col(c) for c in keep],
         route.alias("route"),
-        *[F.col(n) for n in names],
+        *[F.when(reason.isNull(), F.col(n)).alias(n) for n in names],
         times.to_millis_precision("publish_time").alias("timestamp"),
         reason.alias("reject_reason"),
         F.col("data").alias("raw"),

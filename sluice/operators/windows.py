@@ -31,27 +31,37 @@ def with_prior_max(df: DataFrame, arrival: str, event: str, out: str = "prior_ma
     """Add ``out``: the largest ``event`` among rows with a strictly earlier ``arrival``.
 
     A running maximum over the whole arrival order, computed without putting
-    all rows in one task: rows are range-partitioned by arrival into
-    ``slices`` contiguous slices (equal arrivals share a slice).  Each
-    slice's maximum is carried forward over the preceding slices, a table of
-    one row per slice, and combined with a running maximum inside the slice.
+    all rows in one task.  Arrival times are cut into about ``slices``
+    contiguous slices at approximate quantiles (the cut points, one number
+    per slice, are computed once and fixed as literals, so every use of the
+    slices agrees; equal arrivals always share a slice).  Each slice's
+    maximum is carried over the preceding slices in a table of one row per
+    slice, and combined with a running maximum inside the slice.
     """
+    from pyspark.ml.feature import Bucketizer
+
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(arrival))
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_arrival_us", F.unix_micros(F.col(arrival))))
-    per_slice = ranged.groupBy("_slice").agg(F.max(event).alias("_slice_max"))
+    timed = df.withColumn("_arrival_us", F.unix_micros(F.col(arrival)))
+    cuts = []
+    if n > 1:
+        probs = [i / n for i in range(1, n)]
+        cuts = sorted({c for c in timed.select(F.col("_arrival_us").cast("double").alias("_a"))
+                      .approxQuantile("_a", probs, 0.5 / n) if c is not None})
+    bucketizer = Bucketizer(splits=[float("-inf"), *cuts, float("inf")],
+                            inputCol="_arrival_dbl", outputCol="_slice")
+    sliced = bucketizer.transform(timed.withColumn("_arrival_dbl", F.col("_arrival_us").cast("double")))
+    per_slice = sliced.groupBy("_slice").agg(F.max(event).alias("_slice_max"))
     carried = per_slice.select(
         "_slice",
         F.max("_slice_max").over(
             Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     inside = Window.partitionBy("_slice").orderBy("_arrival_us").rangeBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_within", F.max(event).over(inside))
+    local = sliced.withColumn("_within", F.max(event).over(inside))
     # One row per slice: a table whose size is the slice count, not the data.
     joined = local.join(F.broadcast(carried), "_slice", "left")
     return (joined.withColumn(out, F.greatest("_within", "_before"))
-            .drop("_slice", "_arrival_us", "_within", "_before"))
+            .drop("_slice", "_arrival_us", "_arrival_dbl", "_within", "_before"))
 
 
 def with_lateness(first_accepted: DataFrame, size_ms: int = TWEET_WINDOW_MS,

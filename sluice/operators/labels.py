@@ -79,11 +79,22 @@ def classifier_stages(num_features: int = 1 << 18, reg: float = 0.01):
     ]
 
 
-def fit_classifier(training: DataFrame, num_features: int = 1 << 18, reg: float = 0.01):
-    """Fit the text classifier on labelled tweet texts; returns a fitted model."""
+def fit_classifier(training: DataFrame, model_path: str | None = None,
+                   num_features: int = 1 << 18, reg: float = 0.01):
+    """Fit the text classifier on labelled tweet texts; returns a fitted model.
+
+    With ``model_path`` the model is saved there and the saved copy is
+    returned: it is the artefact to score with later, and it carries no
+    reference to the training run's session.
+    """
     from pyspark.ml import Pipeline as StageChain
+    from pyspark.ml import PipelineModel
 
-    return StageChain(stages=classifier_stages(num_features, reg)).fit(training)
+    model = StageChain(stages=classifier_stages(num_features, reg)).fit(training)
+    if model_path is None:
+        return model
+    model.write().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score(model, tweets: DataFrame) -> DataFrame:

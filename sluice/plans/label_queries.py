@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import labels
 from sluice.plans.tweet_queries import accepted_archive
+from sluice.session import run_dir
 from sluice.sources.tables import read_table
 
 LABEL_MAJORITY_SQL = r"""
@@ -42,7 +43,8 @@ def job_seeking_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     ``prediction`` at 0.5.
     """
     accepted = accepted_archive(spark, base_dir).select("message_id", "tweet_id", "tweet_txt")
-    model = labels.fit_classifier(labels.training_rows(label_majority(spark, base_dir), accepted))
+    training = labels.training_rows(label_majority(spark, base_dir), accepted)
+    model = labels.fit_classifier(training, run_dir(spark, "classifier") + "/model")
     scored = labels.score(model, accepted)
     return scored.select("message_id", "tweet_id", "probability",
                          F.col("prediction").cast("int").alias("prediction"))

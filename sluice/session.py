@@ -41,20 +41,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``.  Only when a session
     has none (a local or test session) is a fresh local folder created and
-    registered, so that every later call in the session agrees on it.
+    registered as the checkpoint folder, so every later call agrees on it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         # setCheckpointDir appends a per-application subfolder; use its parent.
-        parent = current.rstrip("/").rsplit("/", 1)[0]
-        spark.conf.set("spark.checkpoint.dir", parent)
-        return parent
+        return current.rstrip("/").rsplit("/", 1)[0]
     local = tempfile.mkdtemp(prefix="sluice-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import labels
 from sluice.plans.tweet_queries import accepted_archive
-from sluice.session import run_dir
+from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sources.tables import read_table
 
 LABEL_MAJORITY_SQL = r"""
@@ -42,7 +42,9 @@ def job_seeking_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     Output: ``message_id, tweet_id, probability`` of job seeking and the 0/1
     ``prediction`` at 0.5.
     """
-    accepted = accepted_archive(spark, base_dir).select("message_id", "tweet_id", "tweet_txt")
+    # Training and scoring both read the accepted texts: route them once.
+    ensure_checkpoint_dir(spark)
+    accepted = accepted_archive(spark, base_dir).select("message_id", "tweet_id", "tweet_txt").checkpoint()
     training = labels.training_rows(label_majority(spark, base_dir), accepted)
     model = labels.fit_classifier(training, run_dir(spark, "classifier") + "/model")
     scored = labels.score(model, accepted)

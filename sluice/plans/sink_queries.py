@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import routing
 from sluice.plans import tweet_queries
-from sluice.session import run_dir
+from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sinks import tables
 from sluice.sources.tables import read_table
 
@@ -30,7 +30,9 @@ def routed_table_append(spark: SparkSession, base_dir: str,
     """Create the classified table on first append, append the batch twice, read it back."""
     db = new_database(spark, "tweetify")
     target = f"{db}.{table}"
-    rows = tweet_queries.classified_tweets(spark, base_dir)
+    # Written once to the shared checkpoint folder: both appends read it.
+    ensure_checkpoint_dir(spark)
+    rows = tweet_queries.classified_tweets(spark, base_dir).checkpoint()
     for _ in range(2):
         tables.guarded_append(rows, target)
     return spark.table(target)
@@ -132,7 +134,10 @@ def schema_guarded_append(spark: SparkSession, base_dir: str) -> DataFrame:
     attempted; a mismatching table is refused before any write.
     """
     declared = declared_tables(read_table(spark, base_dir, "sink_columns"))
-    rows = tweet_queries.classified_tweets(spark, base_dir)
+    # Routed once and written to the shared checkpoint folder; every
+    # accepted append reads that copy instead of re-parsing the archive.
+    ensure_checkpoint_dir(spark)
+    rows = tweet_queries.classified_tweets(spark, base_dir).checkpoint()
     databases: dict[str, str] = {}
     outcomes = []
     for name, cols in declared.items():

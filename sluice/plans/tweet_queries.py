@@ -15,7 +15,7 @@ from sluice.functions import times, tokens
 from sluice.functions.tweet_fields import JOB_PHRASE
 from sluice.operators import activity, counting, routing, sketches, windows
 from sluice.plans import router
-from sluice.session import run_dir
+from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sources.tables import read_table
 
 
@@ -89,15 +89,27 @@ def tweet_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def _lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted messages with their window, watermark at arrival and late flag.
+
+    The lateness computation reads its input three times (arrival cuts,
+    slice maxima, running maxima), so the narrow accepted rows are written
+    once to the shared checkpoint folder instead of re-parsing the archive.
+    """
+    ensure_checkpoint_dir(spark)
+    narrow = accepted_archive(spark, base_dir).select("message_id", "timestamp", "arrival").checkpoint()
+    return windows.with_lateness(narrow)
+
+
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted messages that arrived after the watermark passed their window."""
-    late = windows.with_lateness(accepted_archive(spark, base_dir))
+    late = _lateness(spark, base_dir)
     return (late.filter(F.col("late"))
             .select("message_id", "timestamp", "window_end", "arrival", "watermark"))
 
 
 def window_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.lateness_profile(windows.with_lateness(accepted_archive(spark, base_dir)))
+    return windows.lateness_profile(_lateness(spark, base_dir))
 
 
 # -- ingest ---------------------------------------------------------------------

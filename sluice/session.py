@@ -55,6 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique subfolder of the shared folder for one run of a job."""
     path = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -59,3 +59,19 @@ def reject_reason(object_ok: Column, fields: list[Column]) -> Column:
 
 def contains_phrase(text: Column, phrase: str = JOB_PHRASE) -> Column:
     return text.contains(phrase)
+
+
+def full_text(variant: Column) -> Column:
+    """``extended_tweet.full_text`` when it is a JSON string, else null."""
+    return json_string(variant, "extended_tweet.full_text")
+
+
+def notice_kind(variant: Column) -> Column:
+    """``delete``, ``limit`` or another stream-notice key when the payload is a notice.
+
+    A notice is an object without ``id_str`` whose single top-level key names
+    the notice type.  Keys are read only for payloads without ``id_str``.
+    """
+    keys = F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))
+    no_id = F.try_variant_get(variant, "$.id_str", "variant").isNull()
+    return F.when(no_id, F.when(F.size(keys) == 1, keys[0]))

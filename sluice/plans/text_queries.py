@@ -148,6 +148,24 @@ def text_scan_glob(spark: SparkSession, base_dir: str, glob: str = DEFAULT_GLOB)
     return text.lines_by_glob(read_table(spark, base_dir, "text_files"), _lines(spark, base_dir), glob)
 
 
+GLOB_WORD_COUNTS_SQL = r"""
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(regexp_extract_all(l.line, '\p{L}+')) AS word
+      FROM text_lines l JOIN text_files f ON f.file_id = l.file_id
+      WHERE regexp_full_match(f.path, 'landing/[^/]*/2026-03-0[2-4]/[^/]*\.txt'))
+GROUP BY word
+"""
+
+
+def glob_word_counts(spark: SparkSession, base_dir: str, glob: str = DEFAULT_GLOB) -> DataFrame:
+    """Word counts over the lines of the files whose path matches ``glob``.
+
+    The word-count job's usual input is a path glob; this applies the glob
+    to the file catalogue and counts the selected lines.
+    """
+    return counting.count_words(text_scan_glob(spark, base_dir, glob), "line")
+
+
 # -- timed lines and windows -------------------------------------------------
 
 _LINE_MS_SQL = ("(1772409600000 + ('0x' || substr(md5(file_id::VARCHAR || ':' || line_no::VARCHAR), 1, 15))"

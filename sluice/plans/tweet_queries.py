@@ -218,3 +218,33 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     tweets = tweet_words.agg(F.lit("tweets").alias("source"), F.count(F.lit(1)).alias("tokens"),
                              sketches.distinct_estimate("word").cast("bigint").alias("distinct_estimate"))
     return corpus_distinct_estimate(spark, base_dir).unionByName(tweets)
+
+
+# -- routing audits ------------------------------------------------------------
+
+def truncated_phrase_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """General tweets whose untruncated text holds the job-search phrase.
+
+    The rule reads only ``text``, which a long tweet truncates; when the
+    phrase survives only in ``extended_tweet.full_text`` the tweet is routed
+    general.  Output: ``message_id, tweet_id, tweet_txt, full_text``.
+    """
+    routed = routing.route_messages(routing.first_deliveries(messages(spark, base_dir)),
+                                    extra={"full_text": "extended_tweet.full_text"})
+    return (routed.filter((F.col("route") == routing.GENERAL) & F.col("full_text").contains(JOB_PHRASE))
+            .select("message_id", "tweet_id", "tweet_txt", "full_text"))
+
+
+def stream_notices_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream notices (``delete``, ``limit``, ...) per publish hour.
+
+    Notices carry no tweet, so the router rejects them at ``id_str``; this
+    counts them by kind so they can be told apart from broken tweets.
+    """
+    from sluice.functions import tweet_fields as tf
+
+    first = routing.first_deliveries(messages(spark, base_dir))
+    parsed = first.select("publish_time", F.explode(F.array(tf.parse_payload(F.col("data")))).alias("_v"))
+    kinds = parsed.select("publish_time", tf.notice_kind(F.col("_v")).alias("kind")).filter(F.col("kind").isNotNull())
+    return (kinds.groupBy(times.bucket_start("publish_time", times.MS_PER_HOUR).alias("hour"), "kind")
+            .agg(F.count(F.lit(1)).alias("notices")))

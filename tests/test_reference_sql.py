@@ -17,6 +17,7 @@ PAIRS = [
     (text_queries.top_words, text_queries.TOP_WORDS_SQL),
     (text_queries.word_counts_by_file, text_queries.WORD_COUNTS_BY_FILE_SQL),
     (text_queries.text_scan_glob, text_queries.TEXT_SCAN_GLOB_SQL),
+    (text_queries.glob_word_counts, text_queries.GLOB_WORD_COUNTS_SQL),
     (text_queries.line_timestamps, text_queries.LINE_TIMESTAMPS_SQL),
     (text_queries.window_labels, text_queries.WINDOW_LABELS_SQL),
     (text_queries.word_count_job, text_queries.WORD_COUNT_JOB_SQL),

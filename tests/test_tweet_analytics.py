@@ -37,6 +37,12 @@ def archive(sf001):
     return rows, msgs
 
 
+@pytest.fixture(scope="module")
+def payloads(archive):
+    rows, _ = archive
+    return {mid: r for mid, r in helpers.first_deliveries(rows).items()}
+
+
 @pytest.fixture(scope="module")
 def accepted(archive):
     return [m for m in archive[1] if m["route"] != "rejected"]
@@ -197,3 +203,27 @@ def test_delivery_lag_quantiles(spark, sf001, archive):
             tol = max(1, math.floor(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-6]
             assert any(abs(k - target) <= tol for k in ranks), (r.hour, q)
+
+
+def test_truncated_phrase_misses(spark, sf001, archive, payloads):
+    _, msgs = archive
+    want = []
+    for m in msgs:
+        if m["route"] != "general":
+            continue
+        full = helpers.json_string(helpers.strict_object(payloads[m["message_id"]]["data"]),
+                                   "extended_tweet.full_text")
+        if full is not None and helpers.PHRASE in full:
+            want.append((m["message_id"], m["tweet_id"], m["text"], full))
+    _check(spark, sf001, tq.truncated_phrase_misses, want)
+
+
+def test_stream_notices(spark, sf001, archive, payloads):
+    _, msgs = archive
+    c = collections.Counter()
+    for m in msgs:
+        obj = helpers.strict_object(payloads[m["message_id"]]["data"])
+        if obj is not None and "id_str" not in obj and len(obj) == 1:
+            c[(_bucket(m["publish"], 3600000), next(iter(obj)))] += 1
+    assert c
+    _check(spark, sf001, tq.stream_notices_hourly, [(*k, n) for k, n in c.items()])

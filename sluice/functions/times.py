@@ -29,6 +29,11 @@ def epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(_c(ts))
 
 
+def from_epoch_millis(ms: Column | str) -> Column:
+    """An event time from an epoch-millisecond field (any skew allowed)."""
+    return F.timestamp_millis(_c(ms))
+
+
 def bucket_start(ts: Column | str, size_ms: int) -> Column:
     """Start of the epoch-aligned ``[start, start + size)`` bucket holding ``ts``."""
     ms = epoch_ms(ts)

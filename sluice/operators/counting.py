@@ -11,6 +11,11 @@ from sluice.functions import tokens
 DEFAULT_FILTER_PATTERN = "Flourish|stomach"
 
 
+def count_per_element(df: DataFrame, column: str) -> DataFrame:
+    """Exact occurrences of each distinct value of ``column`` (``column, count``)."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+
+
 def count_words(df: DataFrame, text: str = "line", keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of each distinct word, optionally per group of ``keys``.
 

@@ -16,6 +16,14 @@ def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     return spark.read.text(glob).withColumnRenamed("value", "line")
 
 
+def read_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Lines of text files as they land in ``folder``, as a stream (column ``line``)."""
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).withColumnRenamed("value", "line")
+
+
 def glob_to_regex(glob: str) -> str:
     """Translate a path glob to an anchored Java regular expression.
 

@@ -25,6 +25,27 @@ def start_append(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
     return writer.start()
 
 
+def start_table_append(df: DataFrame, table: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to a catalog table, creating it on the first batch.
+
+    An existing table must have the stream's ordered column names and types;
+    otherwise the start is refused before any batch runs.
+    """
+    from sluice.sinks.tables import SchemaMismatch, columns_of, first_difference
+
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        existing = columns_of(spark.table(table).schema)
+        diff = first_difference(existing, columns_of(df.schema))
+        if diff is not None:
+            raise SchemaMismatch(f"table {table} has columns {existing}; first difference at {diff}")
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.toTable(table)
+
+
 def _write_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a retried batch idempotent.

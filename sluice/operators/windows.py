@@ -26,6 +26,18 @@ def assign_window(df: DataFrame, ts: str, size_ms: int) -> DataFrame:
             .withColumn("window_end", times.bucket_end("window_start", size_ms)))
 
 
+#: Rows per arrival slice when slices are sized from the data: a few
+#: hundred megabytes of narrow rows, comfortable for one sorted window task.
+ROWS_PER_SLICE = 2_000_000
+
+
+def slice_count(df: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> int:
+    """Number of arrival slices for ``df``: at least the shuffle partitions,
+    and enough that no slice holds more than about ``rows_per_slice`` rows."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, -(-df.count() // rows_per_slice))
+
+
 def arrival_cuts(arrivals: DataFrame, arrival: str, slices: int) -> list[float]:
     """Cut points (epoch microseconds) splitting arrivals into ~``slices`` equal slices.
 

@@ -98,7 +98,7 @@ def _lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     narrow = accepted_archive(spark, base_dir).select("message_id", "timestamp", "arrival").checkpoint()
-    return windows.with_lateness(narrow)
+    return windows.with_lateness(narrow, slices=windows.slice_count(narrow))
 
 
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:

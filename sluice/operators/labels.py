@@ -87,10 +87,9 @@ def fit_classifier(training: DataFrame, model_path: str | None = None,
     returned: it is the artefact to score with later, and it carries no
     reference to the training run's session.
     """
-    from pyspark.ml import Pipeline as StageChain
-    from pyspark.ml import PipelineModel
+    from pyspark.ml import Pipeline, PipelineModel
 
-    model = StageChain(stages=classifier_stages(num_features, reg)).fit(training)
+    model = Pipeline(stages=classifier_stages(num_features, reg)).fit(training)
     if model_path is None:
         return model
     model.write().save(model_path)

@@ -22,8 +22,8 @@ REGEX_FILTER_PATTERN = "the|de[rs]?"
 DEFAULT_GLOB = "landing/*/2026-03-0[2-4]/*.txt"
 #: Default prefix of window display labels.
 WINDOW_LABEL_PREFIX = "counts"
-#: Expected rows of the filtered count check by default: the two words of
-#: the default pattern with the counts the original job asserted.
+#: Expected rows of the filtered count check when none are given: the two
+#: words of the default pattern, Flourish three times and stomach once.
 DEFAULT_EXPECTED_COUNTS = [("Flourish", 3), ("stomach", 1)]
 
 
@@ -265,7 +265,7 @@ def expected_counts_check(spark: SparkSession, base_dir: str,
                           expected: DataFrame | None = None) -> DataFrame:
     """Differences between the filtered counts and the expected rows.
 
-    Without ``expected`` the rows the original job asserted are used.  The
+    Without ``expected`` the default rows (Flourish 3, stomach 1) are used.  The
     result is the report; :func:`sluice.operators.quality.assert_empty`
     turns it into a failing check.
     """

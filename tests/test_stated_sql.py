@@ -1,4 +1,4 @@
-"""Queries compared with the DuckDB SQL that states their results."""
+"""Queries compared with the DuckDB SQL that states their results, at sf0.01 and on odd rows."""
 
 from __future__ import annotations
 

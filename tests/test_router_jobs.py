@@ -59,3 +59,26 @@ def test_message_stream_has_one_row_per_message(spark, sf001):
     first = helpers.first_deliveries(rows)
     expected = helpers.bag((k, r["data"], helpers.millis(r["publish_time"])) for k, r in first.items())
     assert helpers.bag(stream_queries.message_stream_read(spark, sf001).collect()) == expected
+
+
+def test_stop_mid_stream_and_resume(spark, sf001, expected):
+    import time
+
+    from sluice.streaming import router as stream_router
+    from sluice.streaming import sinks
+
+    work = run_dir(spark, "router-mid-stop")
+    stream_queries.replay_messages(spark, sf001, f"{work}/topic")
+    args = (spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint")
+    query = stream_router.start(*args)
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress is not None and progress["batchId"] >= 1:
+            break
+        time.sleep(0.05)
+    query.stop()
+    sinks.run_to_end(stream_router.start(*args))
+    assert helpers.bag(router.read_store(spark, f"{work}/store").collect()) == expected
+    rejected = router.tables(spark, f"{work}/store")["rejected"]
+    assert helpers.bag(rejected.collect()) == helpers.bag(tweet_queries.tweet_rejects(spark, sf001).collect())

@@ -227,3 +227,11 @@ def test_stream_notices(spark, sf001, archive, payloads):
             c[(_bucket(m["publish"], 3600000), next(iter(obj)))] += 1
     assert c
     _check(spark, sf001, tq.stream_notices_hourly, [(*k, n) for k, n in c.items()])
+
+
+def test_corpus_distinct_estimate(spark, sf001):
+    lines = pq.read_table(f"{sf001}/text_lines.parquet").column("line").to_pylist()
+    words = collections.Counter(w for line in lines for w in WORD.findall(line))
+    est = {r.source: r for r in tq.approx_distinct_words(spark, sf001).collect()}
+    assert est["corpus"].tokens == sum(words.values())
+    assert abs(est["corpus"].distinct_estimate - len(words)) <= 0.05 * len(words)

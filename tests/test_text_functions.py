@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from sluice.functions import tokens
 from sluice.operators import counting
@@ -86,4 +85,3 @@ def test_lines_by_glob_keeps_repeated_paths(spark):
     lines = spark.createDataFrame([(1, 0, "a"), (2, 0, ""), (3, 0, "c")], "file_id long, line_no int, line string")
     got = sorted(tuple(r) for r in text.lines_by_glob(files, lines, "landing/*/2026-03-0[2-4]/*.txt").collect())
     assert got == [("landing/a/2026-03-02/x.txt", 1, 0, "a"), ("landing/a/2026-03-02/x.txt", 2, 0, "")]
-    assert F is not None

@@ -9,9 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluice.operators import routing
 from sluice.plans import tweet_queries
 from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sinks import tables

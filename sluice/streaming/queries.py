@@ -9,7 +9,6 @@ the stream is drained.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators import quality

@@ -74,4 +74,4 @@ def notice_kind(variant: Column) -> Column:
     """
     keys = F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))
     no_id = F.try_variant_get(variant, "$.id_str", "variant").isNull()
-    return F.when(no_id, F.when(F.size(keys) == 1, keys[0]))
+    return F.when(no_id, F.when(F.size(keys) == 1, F.try_element_at(keys, F.lit(1))))

@@ -50,3 +50,23 @@ def test_streaming_table_append_and_guard(spark):
     other = stream.select(F.col("v"), F.col("id"))
     with pytest.raises(SchemaMismatch):
         sinks.start_table_append(other, f"{db}.t", f"{folder}/cp2")
+
+
+def test_kafka_records_become_messages(spark):
+    import datetime as dt
+
+    from sluice.operators import routing
+    from sluice.sources import messages
+
+    t = dt.datetime(2026, 3, 2, 0, 0, 1)
+    # Kafka-shaped records made up for the test; offset 5 is read twice.
+    payload = b'{"id_str": "1", "text": "x", "user": {"id_str": "7", "screen_name": "u"}}'
+    rows = [(b"7", payload, "tweets", 2, 5, t, 1), (b"7", payload, "tweets", 2, 5, t, 1),
+            (None, b"[1]", "tweets", 0, 9, t, 1)]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    msgs = messages.from_kafka(records)
+    assert msgs.columns == ["message_id", "publish_time", "pull_time", "delivery_attempt", "ordering_key", "data"]
+    routed = {r.message_id: r.route for r in routing.route_messages(routing.first_deliveries(msgs)).collect()}
+    assert routed == {(2 << 40) | 5: "general", 9: "rejected"}

@@ -235,3 +235,49 @@ def test_corpus_distinct_estimate(spark, sf001):
     est = {r.source: r for r in tq.approx_distinct_words(spark, sf001).collect()}
     assert est["corpus"].tokens == sum(words.values())
     assert abs(est["corpus"].distinct_estimate - len(words)) <= 0.05 * len(words)
+
+
+def test_tweet_windows_and_window_words(spark, sf001, accepted):
+    _check(spark, sf001, tq.tweet_windows,
+           [(m["message_id"], m["route"], m["t"], _bucket(m["t"], 20000),
+             _bucket(m["t"], 20000) + dt.timedelta(seconds=20)) for m in accepted])
+    c = collections.Counter((_bucket(m["t"], 600000), w) for m in accepted for w in WORD.findall(m["text"]))
+    _check(spark, sf001, tq.tweet_window_word_counts,
+           [(s, s + dt.timedelta(minutes=10), w, n) for (s, w), n in c.items()])
+
+
+def test_rejects_keep_payload_and_time(spark, sf001, archive, payloads):
+    _, msgs = archive
+    want = [(m["message_id"], payloads[m["message_id"]]["data"], m["t"], m["reason"])
+            for m in msgs if m["route"] == "rejected"]
+    _check(spark, sf001, tq.tweet_rejects, want)
+
+
+def test_rule_vs_labels_on_real_labels(spark, sf001, accepted):
+    from sluice.plans import label_queries
+
+    labels = {}
+    for r in pq.read_table(f"{sf001}/tweet_labels.parquet").to_pylist():
+        labels[r["label_id"]] = r
+    votes = collections.defaultdict(collections.Counter)
+    for r in labels.values():
+        v = (r["label"] or "").strip(" ").lower()
+        if r["label"] is not None and v in ("job_seeking", "other"):
+            votes[r["tweet_id"]][v] += 1
+    truth = {t: c["job_seeking"] > c["other"] for t, c in votes.items() if c["job_seeking"] != c["other"]}
+    pred = collections.defaultdict(bool)
+    for m in accepted:
+        pred[m["tweet_id"]] |= m["route"] == "classified"
+    tp = fp = fn = tn = 0
+    for t, y in truth.items():
+        if t not in pred:
+            continue
+        p = pred[t]
+        tp += p and y
+        fp += p and not y
+        fn += (not p) and y
+        tn += (not p) and (not y)
+    r = label_queries.rule_vs_labels(spark, sf001).collect()[0]
+    assert (r.tp, r.fp, r.fn, r.tn) == (tp, fp, fn, tn)
+    assert r.precision == (tp / (tp + fp) if tp + fp else None)
+    assert r.recall == (tp / (tp + fn) if tp + fn else None)

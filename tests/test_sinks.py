@@ -97,3 +97,26 @@ def test_routed_table_append_doubles(spark, sf001):
     once = tweet_queries.classified_tweets(spark, sf001).collect()
     twice = sink_queries.routed_table_append(spark, sf001).collect()
     assert sorted(map(tuple, twice)) == sorted(map(tuple, once + once))
+
+
+def test_windowed_counts_table_equals_window_counts(spark, sf001):
+    from sluice.plans import tweet_queries
+    from tests import helpers
+
+    table = sink_queries.windowed_counts_table(spark, sf001)
+    assert table.columns == ["window_start", "window_end", "route", "count"]
+    assert helpers.bag(table.collect()) == helpers.bag(tweet_queries.tweet_window_counts(spark, sf001).collect())
+
+
+def test_field_projection_reads_element_time_and_window(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from sluice.functions import times
+
+    df = sink_queries.field_projection(spark, sf001)
+    assert tables.columns_of(df.schema)[:4] == [("tweet_id", "string"), ("tweet_txt", "string"),
+                                                ("timestamp", "timestamp"), ("iso_time", "string")]
+    bad = df.filter((F.col("iso_time") != times.iso_utc("timestamp"))
+                    | (F.col("window_start") != times.bucket_start("timestamp", 20000))
+                    | (F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 20 SECONDS")))
+    assert bad.count() == 0 and df.count() > 0

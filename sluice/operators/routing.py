@@ -8,7 +8,7 @@ fields).  The same functions serve batch and streaming inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import times
@@ -28,23 +28,31 @@ TWEET_COLUMNS = ["tweet_id", "tweet_txt", "timestamp", "user_id", "screen_name"]
 REJECT_COLUMNS = ["message_id", "raw", "timestamp", "reject_reason"]
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
+def _arrival_order() -> list[Column]:
+    """Order of the deliveries of one message: pull time, publish time, then
+    the payload (null first, then by its 64-bit hash) to break exact ties."""
+    return [F.col("pull_time").alias("_pull"), F.col("publish_time").alias("_publish"),
+            F.col("data").isNotNull().alias("_has_data"), F.xxhash64(F.col("data")).alias("_data_hash")]
+
+
+def first_deliveries(messages: DataFrame, carry: tuple[str, ...] = ("data",)) -> DataFrame:
     """One row per ``message_id``: its first delivery by pull time.
 
     Redeliveries and copied rows add nothing.  Output columns are
-    ``message_id, publish_time, arrival, data``; ``arrival`` is the pull time
-    of the first delivery.  Ties are broken on the payload so the choice is
-    repeatable.  Partial aggregation collapses copies before the shuffle, so
-    a message delivered many times costs one row per input partition.
+    ``message_id, publish_time, arrival`` and the ``carry`` columns;
+    ``arrival`` is the pull time of the first delivery.  Only the carried
+    columns travel through the shuffle.  Partial aggregation collapses
+    copies before the shuffle, so a message delivered many times costs one
+    row per input partition.
     """
-    first = F.min(F.struct(F.col("pull_time"), F.col("publish_time"), F.col("data")))
+    first = F.min(F.struct(*_arrival_order(), *[F.col(c) for c in carry]))
     return (messages
             .groupBy("message_id")
             .agg(first.alias("_first"))
             .select("message_id",
-                    F.col("_first.publish_time").alias("publish_time"),
-                    F.col("_first.pull_time").alias("arrival"),
-                    F.col("_first.data").alias("data")))
+                    F.col("_first._publish").alias("publish_time"),
+                    F.col("_first._pull").alias("arrival"),
+                    *[F.col(f"_first.{c}").alias(c) for c in carry]))
 
 
 def extract_fields(df: DataFrame, data: str = "data", extra: dict[str, str] | None = None) -> DataFrame:
@@ -99,6 +107,41 @@ def route_messages(first: DataFrame, phrase: str = tf.JOB_PHRASE,
     )
 
 
+#: Columns of a routed distinct message, after ``message_id, publish_time, arrival``.
+ROUTED_FIELDS = ["route", "tweet_id", "tweet_txt", "timestamp", "user_id", "screen_name", "reject_reason", "raw"]
+
+
+def route_archive(messages: DataFrame, phrase: str = tf.JOB_PHRASE,
+                  extra: dict[str, str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Route every delivery, then keep each message's first delivery.
+
+    Parsing before the shuffle means the deduplicating shuffle carries
+    routed fields rather than whole payloads (the raw payload is kept for
+    rejected messages only); redeliveries cost one extra parse each.  Pass
+    ``fields`` to carry only the routed fields a query uses: the shuffle
+    then holds little more than the message id and times.  The first
+    delivery is chosen as in :func:`first_deliveries`, whatever the fields.
+    Output: ``message_id, publish_time, arrival`` and the chosen fields
+    (default: all routed fields and any ``extra`` fields).
+    """
+    wanted = list(fields) if fields is not None else ROUTED_FIELDS + list(extra or {})
+    keyed = messages.select("message_id", "publish_time", "pull_time", "data", *_arrival_order()[2:])
+    routed = route_messages(keyed, phrase, extra)
+    # The event time derives from the publish time, which is carried anyway.
+    carried = [c for c in wanted if c != "timestamp"]
+    values = [F.when(F.col("route") == F.lit(REJECTED), F.col("raw")).alias("raw") if c == "raw" else F.col(c)
+              for c in carried]
+    first = F.min(F.struct(F.col("pull_time").alias("_pull"), F.col("publish_time").alias("_publish"),
+                           "_has_data", "_data_hash", *values))
+    out = (routed.groupBy("message_id").agg(first.alias("_first"))
+           .select("message_id", F.col("_first._publish").alias("publish_time"),
+                   F.col("_first._pull").alias("arrival"),
+                   *[F.col(f"_first.{c}").alias(c) for c in carried]))
+    if "timestamp" in wanted:
+        out = out.withColumn("timestamp", times.to_millis_precision("publish_time"))
+    return out.select("message_id", "publish_time", "arrival", *wanted)
+
+
 def routed_rows(routed: DataFrame) -> DataFrame:
     """The routed result in its published column order."""
     return routed.select(*ROUTED_COLUMNS)

@@ -33,7 +33,7 @@ def label_majority(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_vs_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts, precision and recall of the phrase rule against labels."""
-    return labels.rule_confusion(label_majority(spark, base_dir), accepted_archive(spark, base_dir))
+    return labels.rule_confusion(label_majority(spark, base_dir), accepted_archive(spark, base_dir, ["tweet_id"]))
 
 
 def job_seeking_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def job_seeking_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     # Training and scoring both read the accepted texts: route them once.
     ensure_checkpoint_dir(spark)
-    accepted = accepted_archive(spark, base_dir).select("message_id", "tweet_id", "tweet_txt").checkpoint()
+    accepted = (accepted_archive(spark, base_dir, ["tweet_id", "tweet_txt"])
+                .select("message_id", "tweet_id", "tweet_txt").checkpoint())
     training = labels.training_rows(label_majority(spark, base_dir), accepted)
     model = labels.fit_classifier(training, run_dir(spark, "classifier") + "/model")
     scored = labels.score(model, accepted)

@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.operators import routing
 from sluice.plans import tweet_queries
 from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sinks import tables
@@ -80,8 +81,8 @@ def field_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed tweets shaped by a caller's ordered field map over element, time and window."""
     from sluice.operators import windows
 
-    acc = windows.assign_window(tweet_queries.accepted_archive(spark, base_dir), "timestamp",
-                                windows.TWEET_WINDOW_MS)
+    acc = windows.assign_window(tweet_queries.accepted_archive(spark, base_dir, routing.TWEET_COLUMNS),
+                                "timestamp", windows.TWEET_WINDOW_MS)
     return tables.project_fields(acc, tweet_row_fields())
 
 

@@ -23,13 +23,19 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tweet_messages")
 
 
-def routed_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct message routed, with publish time and arrival kept."""
-    return routing.route_messages(routing.first_deliveries(messages(spark, base_dir)))
+def routed_archive(spark: SparkSession, base_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Every distinct message routed, with publish time and arrival kept.
+
+    ``fields`` names the routed fields the caller uses (``route`` is always
+    included); only those travel through the deduplicating shuffle.
+    """
+    if fields is not None and "route" not in fields:
+        fields = ["route", *fields]
+    return routing.route_archive(messages(spark, base_dir), fields=fields)
 
 
-def accepted_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routing.accepted(routed_archive(spark, base_dir))
+def accepted_archive(spark: SparkSession, base_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return routing.accepted(routed_archive(spark, base_dir, fields))
 
 
 # -- routing -----------------------------------------------------------------
@@ -48,43 +54,45 @@ def tweet_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tweet_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routing.rejects(routed_archive(spark, base_dir))
+    return routing.rejects(routed_archive(spark, base_dir, ["raw", "timestamp", "reject_reason"]))
 
 
 def classified_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routing.tweets_on_route(routed_archive(spark, base_dir), routing.CLASSIFIED)
+    return routing.tweets_on_route(routed_archive(spark, base_dir, routing.TWEET_COLUMNS), routing.CLASSIFIED)
 
 
 def general_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return routing.tweets_on_route(routed_archive(spark, base_dir), routing.GENERAL)
+    return routing.tweets_on_route(routed_archive(spark, base_dir, routing.TWEET_COLUMNS), routing.GENERAL)
 
 
 def tweet_iso_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc = accepted_archive(spark, base_dir)
+    acc = accepted_archive(spark, base_dir, ["tweet_id", "timestamp"])
     return acc.select("message_id", "tweet_id", times.iso_utc("timestamp").alias("iso"))
 
 
 def phrase_near_misses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.phrase_near_misses(accepted_archive(spark, base_dir), JOB_PHRASE)
+    return activity.phrase_near_misses(accepted_archive(spark, base_dir, ["tweet_id", "tweet_txt"]), JOB_PHRASE)
 
 
 def route_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.route_volume_hourly(routed_archive(spark, base_dir))
+    return activity.route_volume_hourly(routed_archive(spark, base_dir, []))
 
 
 def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.reject_reason_counts(routed_archive(spark, base_dir))
+    return activity.reject_reason_counts(routed_archive(spark, base_dir, ["reject_reason"]))
 
 
 # -- event-time windows and lateness ---------------------------------------------
 
 def tweet_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc = windows.assign_window(accepted_archive(spark, base_dir), "timestamp", windows.TWEET_WINDOW_MS)
+    acc = windows.assign_window(accepted_archive(spark, base_dir, ["timestamp"]), "timestamp",
+                                windows.TWEET_WINDOW_MS)
     return acc.select("message_id", "route", "timestamp", "window_start", "window_end")
 
 
 def tweet_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc = windows.assign_window(accepted_archive(spark, base_dir), "timestamp", windows.TWEET_WINDOW_MS)
+    acc = windows.assign_window(accepted_archive(spark, base_dir, ["timestamp"]), "timestamp",
+                                windows.TWEET_WINDOW_MS)
     return (acc.groupBy("window_start", "window_end", "route")
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -97,7 +105,8 @@ def _lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     once to the shared checkpoint folder instead of re-parsing the archive.
     """
     ensure_checkpoint_dir(spark)
-    narrow = accepted_archive(spark, base_dir).select("message_id", "timestamp", "arrival").checkpoint()
+    narrow = (accepted_archive(spark, base_dir, ["timestamp"])
+              .select("message_id", "timestamp", "arrival").checkpoint())
     return windows.with_lateness(narrow, slices=windows.slice_count(narrow))
 
 
@@ -134,7 +143,7 @@ FROM m LEFT JOIN f USING (minute)
 
 
 def delivery_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.delivery_lag_quantiles(routing.first_deliveries(messages(spark, base_dir)))
+    return activity.delivery_lag_quantiles(routing.first_deliveries(messages(spark, base_dir), carry=()))
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,53 +161,55 @@ FROM tweet_messages GROUP BY message_id HAVING count(*) > 1
 # -- authors ------------------------------------------------------------------
 
 def user_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.user_hourly_counts(accepted_archive(spark, base_dir))
+    return activity.user_hourly_counts(accepted_archive(spark, base_dir, ["user_id"]))
 
 
 def tweets_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.tweets_per_user(accepted_archive(spark, base_dir))
+    return activity.tweets_per_user(accepted_archive(spark, base_dir, ["user_id", "timestamp"]))
 
 
 def screen_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.screen_name_history(accepted_archive(spark, base_dir))
+    return activity.screen_name_history(
+        accepted_archive(spark, base_dir, ["user_id", "screen_name", "timestamp"]))
 
 
 def top_users_by_classified(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    acc = accepted_archive(spark, base_dir).filter(F.col("route") == routing.CLASSIFIED)
+    acc = accepted_archive(spark, base_dir, ["user_id"]).filter(F.col("route") == routing.CLASSIFIED)
     per_user = acc.groupBy("user_id").agg(F.count(F.lit(1)).alias("classified"))
     ranked = counting.top_k(per_user, k, [F.col("classified").desc(), F.col("user_id").asc()])
     return ranked.select(F.col("rank").cast("int"), "user_id", "classified")
 
 
 def distinct_users_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.distinct_users_per_hour(accepted_archive(spark, base_dir))
+    return activity.distinct_users_per_hour(accepted_archive(spark, base_dir, ["user_id"]))
 
 
 def approx_distinct_users_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.distinct_users_per_hour(accepted_archive(spark, base_dir), estimate=True)
+    return activity.distinct_users_per_hour(accepted_archive(spark, base_dir, ["user_id"]), estimate=True)
 
 
 def republished_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.republished_tweets(accepted_archive(spark, base_dir))
+    return activity.republished_tweets(accepted_archive(spark, base_dir, ["tweet_id"]))
 
 
 # -- words of tweets -------------------------------------------------------------
 
 def tweet_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counting.count_words(accepted_archive(spark, base_dir), "tweet_txt")
+    return counting.count_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt")
 
 
 def route_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counting.count_words(accepted_archive(spark, base_dir), "tweet_txt", keys=["route"])
+    return counting.count_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt", keys=["route"])
 
 
 def tweet_window_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc = windows.assign_window(accepted_archive(spark, base_dir), "timestamp", windows.WORD_WINDOW_MS)
+    acc = windows.assign_window(accepted_archive(spark, base_dir, ["tweet_txt", "timestamp"]), "timestamp",
+                                windows.WORD_WINDOW_MS)
     return counting.count_words(acc, "tweet_txt", keys=["window_start", "window_end"])
 
 
 def top_words_per_hour(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    acc = accepted_archive(spark, base_dir).withColumn(
+    acc = accepted_archive(spark, base_dir, ["tweet_txt"]).withColumn(
         "hour", times.bucket_start("publish_time", times.MS_PER_HOUR))
     counts = counting.count_words(acc, "tweet_txt", keys=["hour"])
     ranked = counting.top_k_per_group(counts, ["hour"], k, counting.word_rank_order())
@@ -206,7 +217,7 @@ def top_words_per_hour(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, phi: float = 0.001) -> DataFrame:
-    words = tokens.explode_words(accepted_archive(spark, base_dir), "tweet_txt")
+    words = tokens.explode_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt")
     return sketches.heavy_hitters(words, phi)
 
 
@@ -214,7 +225,7 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token totals and distinct-word estimates for the corpus and the tweets."""
     from sluice.plans.text_queries import corpus_distinct_estimate
 
-    tweet_words = tokens.explode_words(accepted_archive(spark, base_dir), "tweet_txt")
+    tweet_words = tokens.explode_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt")
     tweets = tweet_words.agg(F.lit("tweets").alias("source"), F.count(F.lit(1)).alias("tokens"),
                              sketches.distinct_estimate("word").cast("bigint").alias("distinct_estimate"))
     return corpus_distinct_estimate(spark, base_dir).unionByName(tweets)
@@ -229,8 +240,7 @@ def truncated_phrase_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     phrase survives only in ``extended_tweet.full_text`` the tweet is routed
     general.  Output: ``message_id, tweet_id, tweet_txt, full_text``.
     """
-    routed = routing.route_messages(routing.first_deliveries(messages(spark, base_dir)),
-                                    extra={"full_text": "extended_tweet.full_text"})
+    routed = routing.route_archive(messages(spark, base_dir), extra={"full_text": "extended_tweet.full_text"})
     return (routed.filter((F.col("route") == routing.GENERAL) & F.col("full_text").contains(JOB_PHRASE))
             .select("message_id", "tweet_id", "tweet_txt", "full_text"))
 

@@ -96,11 +96,21 @@ def millis(t: dt.datetime) -> dt.datetime:
     return t.replace(microsecond=t.microsecond // 1000 * 1000)
 
 
+def payload_hash(data) -> int:
+    """The 64-bit payload hash used to break exact arrival ties (XXH64, seed 42, signed)."""
+    import xxhash
+
+    if data is None:
+        return 42
+    v = xxhash.xxh64_intdigest(data.encode("utf-8"), seed=42)
+    return v - (1 << 64) if v >= 1 << 63 else v
+
+
 def first_deliveries(rows):
     """``{message_id: row}`` keeping each message's earliest delivery."""
     first = {}
     for r in rows:
-        key = (norm(r["pull_time"]), norm(r["publish_time"]), r["data"] is not None, r["data"] or "")
+        key = (norm(r["pull_time"]), norm(r["publish_time"]), r["data"] is not None, payload_hash(r["data"]))
         cur = first.get(r["message_id"])
         if cur is None or key < cur[0]:
             first[r["message_id"]] = (key, r)

@@ -78,7 +78,7 @@ def routed(spark):
     # Message 0 delivered twice more: copies add nothing.
     rows += [(0, t0, t0 + dt.timedelta(seconds=5), CASES[0][0])] * 2
     df = spark.createDataFrame(rows, "message_id long, publish_time timestamp, pull_time timestamp, data string")
-    return {r.message_id: r for r in routing.route_messages(routing.first_deliveries(df)).collect()}
+    return {r.message_id: r for r in routing.route_archive(df).collect()}
 
 
 @pytest.mark.parametrize("i", range(len(CASES)))

@@ -25,6 +25,7 @@ def _query_modules():
 
 
 def find_query(name: str):
+    """The named query function called ``name``."""
     for module in _query_modules():
         fn = getattr(module, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
@@ -33,6 +34,7 @@ def find_query(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments and run the chosen command."""
     parser = argparse.ArgumentParser(prog="python -m sluice", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")

@@ -26,6 +26,7 @@ def to_millis_precision(ts: Column | str) -> Column:
 
 
 def epoch_ms(ts: Column | str) -> Column:
+    """Milliseconds since the Unix epoch."""
     return F.unix_millis(_c(ts))
 
 
@@ -41,6 +42,7 @@ def bucket_start(ts: Column | str, size_ms: int) -> Column:
 
 
 def bucket_end(start: Column | str, size_ms: int) -> Column:
+    """End of a bucket of ``size_ms`` starting at ``start``."""
     return F.timestamp_millis(epoch_ms(start) + F.lit(size_ms))
 
 
@@ -70,6 +72,7 @@ WINDOW_KEY_FORMAT = "yyyyMMdd'T'HHmmss"
 
 
 def iso_utc(ts: Column | str) -> Column:
+    """ISO-8601 UTC text of an instant, truncated to milliseconds."""
     return utc_format(to_millis_precision(ts), ISO_MILLIS_UTC)
 
 

@@ -32,6 +32,7 @@ def explode_words(df: DataFrame, text: str, keep: list[str] | tuple[str, ...] =
 
 
 def is_blank(line: Column | str) -> Column:
+    """True for lines made only of characters U+0000 to U+0020 (empty included)."""
     col = F.col(line) if isinstance(line, str) else line
     return col.rlike(BLANK_PATTERN)
 

@@ -58,6 +58,7 @@ def reject_reason(object_ok: Column, fields: list[Column]) -> Column:
 
 
 def contains_phrase(text: Column, phrase: str = JOB_PHRASE) -> Column:
+    """Literal, case-sensitive substring test."""
     return text.contains(phrase)
 
 

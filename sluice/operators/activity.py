@@ -72,6 +72,7 @@ def route_volume_hourly(routed: DataFrame) -> DataFrame:
 
 
 def reject_reason_counts(routed: DataFrame) -> DataFrame:
+    """Rejected messages per publish hour and reason."""
     rejected = routed.filter(F.col("route") == routing.REJECTED)
     return (rejected.groupBy(times.bucket_start("publish_time", times.MS_PER_HOUR).alias("hour"),
                              "reject_reason")
@@ -79,11 +80,13 @@ def reject_reason_counts(routed: DataFrame) -> DataFrame:
 
 
 def user_hourly_counts(accepted: DataFrame) -> DataFrame:
+    """Accepted and classified tweets per author and publish hour."""
     return (accepted.groupBy("user_id", times.bucket_start("publish_time", times.MS_PER_HOUR).alias("hour"))
             .agg(F.count(F.lit(1)).alias("tweets"), F.count_if(_on(routing.CLASSIFIED)).alias("classified")))
 
 
 def tweets_per_user(accepted: DataFrame) -> DataFrame:
+    """Accepted tweets per author by route, with first and last message time."""
     return (accepted.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("tweets"),
                  F.count_if(_on(routing.CLASSIFIED)).alias("classified"),

@@ -148,6 +148,7 @@ def routed_rows(routed: DataFrame) -> DataFrame:
 
 
 def accepted(routed: DataFrame) -> DataFrame:
+    """Accepted messages: the classified and general routes."""
     return routed.filter(F.col("route") != F.lit(REJECTED))
 
 

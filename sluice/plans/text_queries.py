@@ -276,10 +276,12 @@ def expected_counts_check(spark: SparkSession, base_dir: str,
 
 
 def corpus_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per word occurrence in the corpus."""
     return tokens.explode_words(_lines(spark, base_dir), "line")
 
 
 def corpus_distinct_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corpus token total and distinct-word estimate."""
     words = corpus_words(spark, base_dir)
     return words.agg(F.lit("corpus").alias("source"), F.count(F.lit(1)).alias("tokens"),
                      sketches.distinct_estimate("word").cast("bigint").alias("distinct_estimate"))

@@ -20,6 +20,7 @@ from sluice.sources.tables import read_table
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message archive with its declared schema."""
     return read_table(spark, base_dir, "tweet_messages")
 
 
@@ -35,6 +36,7 @@ def routed_archive(spark: SparkSession, base_dir: str, fields: list[str] | None
 
 
 def accepted_archive(spark: SparkSession, base_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Accepted distinct messages (classified or general), with the named fields."""
     return routing.accepted(routed_archive(spark, base_dir, fields))
 
 
@@ -54,43 +56,52 @@ def tweet_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tweet_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rejects table: each rejected distinct message with payload, time and first reason."""
     return routing.rejects(routed_archive(spark, base_dir, ["raw", "timestamp", "reject_reason"]))
 
 
 def classified_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The classified table: accepted tweets whose text contains the job-search phrase."""
     return routing.tweets_on_route(routed_archive(spark, base_dir, routing.TWEET_COLUMNS), routing.CLASSIFIED)
 
 
 def general_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The general table: accepted tweets whose text does not contain the phrase."""
     return routing.tweets_on_route(routed_archive(spark, base_dir, routing.TWEET_COLUMNS), routing.GENERAL)
 
 
 def tweet_iso_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each accepted message's time as ISO-8601 UTC with milliseconds."""
     acc = accepted_archive(spark, base_dir, ["tweet_id", "timestamp"])
     return acc.select("message_id", "tweet_id", times.iso_utc("timestamp").alias("iso"))
 
 
 def phrase_near_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted tweets holding the phrase only in another letter case (routed general)."""
     return activity.phrase_near_misses(accepted_archive(spark, base_dir, ["tweet_id", "tweet_txt"]), JOB_PHRASE)
 
 
 def route_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified, general and rejected distinct messages per publish hour."""
     return activity.route_volume_hourly(routed_archive(spark, base_dir, []))
 
 
 def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected distinct messages per publish hour and reason."""
     return activity.reject_reason_counts(routed_archive(spark, base_dir, ["reject_reason"]))
 
 
 # -- event-time windows and lateness ---------------------------------------------
 
 def tweet_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each accepted message's 20-second event-time window, late messages included."""
     acc = windows.assign_window(accepted_archive(spark, base_dir, ["timestamp"]), "timestamp",
                                 windows.TWEET_WINDOW_MS)
     return acc.select("message_id", "route", "timestamp", "window_start", "window_end")
 
 
 def tweet_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted messages per 20-second window and route over the whole archive."""
     acc = windows.assign_window(accepted_archive(spark, base_dir, ["timestamp"]), "timestamp",
                                 windows.TWEET_WINDOW_MS)
     return (acc.groupBy("window_start", "window_end", "route")
@@ -118,12 +129,14 @@ def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 20-second window: accepted, on-time and late messages and the largest delay."""
     return windows.lateness_profile(_lateness(spark, base_dir))
 
 
 # -- ingest ---------------------------------------------------------------------
 
 def arrival_rate_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries, distinct messages and repeats per minute of arrival."""
     return activity.arrival_rate(messages(spark, base_dir))
 
 
@@ -143,10 +156,12 @@ FROM m LEFT JOIN f USING (minute)
 
 
 def delivery_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per publish hour: messages and approximate p50/p90/p99 first-delivery lag."""
     return activity.delivery_lag_quantiles(routing.first_deliveries(messages(spark, base_dir), carry=()))
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages delivered more than once, with delivery counts and pull range."""
     return activity.duplicate_deliveries(messages(spark, base_dir))
 
 
@@ -161,19 +176,23 @@ FROM tweet_messages GROUP BY message_id HAVING count(*) > 1
 # -- authors ------------------------------------------------------------------
 
 def user_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted and classified tweets per author and publish hour."""
     return activity.user_hourly_counts(accepted_archive(spark, base_dir, ["user_id"]))
 
 
 def tweets_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted tweets per author by route, with first and last message time."""
     return activity.tweets_per_user(accepted_archive(spark, base_dir, ["user_id", "timestamp"]))
 
 
 def screen_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each author's screen names with first and last use and the author's name count."""
     return activity.screen_name_history(
         accepted_archive(spark, base_dir, ["user_id", "screen_name", "timestamp"]))
 
 
 def top_users_by_classified(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` authors with the most classified tweets, ranked."""
     acc = accepted_archive(spark, base_dir, ["user_id"]).filter(F.col("route") == routing.CLASSIFIED)
     per_user = acc.groupBy("user_id").agg(F.count(F.lit(1)).alias("classified"))
     ranked = counting.top_k(per_user, k, [F.col("classified").desc(), F.col("user_id").asc()])
@@ -181,34 +200,41 @@ def top_users_by_classified(spark: SparkSession, base_dir: str, k: int = 20) ->
 
 
 def distinct_users_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct authors and accepted tweets per publish hour."""
     return activity.distinct_users_per_hour(accepted_archive(spark, base_dir, ["user_id"]))
 
 
 def approx_distinct_users_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct authors (HyperLogLog++) and exact tweets per hour."""
     return activity.distinct_users_per_hour(accepted_archive(spark, base_dir, ["user_id"]), estimate=True)
 
 
 def republished_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tweet ids accepted under two or more message ids."""
     return activity.republished_tweets(accepted_archive(spark, base_dir, ["tweet_id"]))
 
 
 # -- words of tweets -------------------------------------------------------------
 
 def tweet_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts over the text of all accepted tweets."""
     return counting.count_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt")
 
 
 def route_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of accepted tweets per route."""
     return counting.count_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt", keys=["route"])
 
 
 def tweet_window_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of accepted tweets per ten-minute window of message time."""
     acc = windows.assign_window(accepted_archive(spark, base_dir, ["tweet_txt", "timestamp"]), "timestamp",
                                 windows.WORD_WINDOW_MS)
     return counting.count_words(acc, "tweet_txt", keys=["window_start", "window_end"])
 
 
 def top_words_per_hour(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of accepted tweets in each publish hour."""
     acc = accepted_archive(spark, base_dir, ["tweet_txt"]).withColumn(
         "hour", times.bucket_start("publish_time", times.MS_PER_HOUR))
     counts = counting.count_words(acc, "tweet_txt", keys=["hour"])
@@ -217,6 +243,7 @@ def top_words_per_hour(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, phi: float = 0.001) -> DataFrame:
+    """Heavy-hitter words of accepted tweets with estimated counts (Misra-Gries)."""
     words = tokens.explode_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt")
     return sketches.heavy_hitters(words, phi)
 

@@ -8,6 +8,7 @@ from sluice.sources import schemas
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -281,3 +281,9 @@ def test_rule_vs_labels_on_real_labels(spark, sf001, accepted):
     assert (r.tp, r.fp, r.fn, r.tn) == (tp, fp, fn, tn)
     assert r.precision == (tp / (tp + fp) if tp + fp else None)
     assert r.recall == (tp / (tp + fn) if tp + fn else None)
+
+
+def test_classified_and_general_tables(spark, sf001, accepted):
+    for route, fn in (("classified", tq.classified_tweets), ("general", tq.general_tweets)):
+        _check(spark, sf001, fn, [(m["tweet_id"], m["text"], m["t"], m["user_id"], m["screen_name"])
+                                  for m in accepted if m["route"] == route])

@@ -141,14 +141,14 @@ def arrival_rate_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 ARRIVAL_RATE_PER_MINUTE_SQL = r"""
-WITH f AS (
+WITH t AS (SELECT message_id, timezone('UTC', pull_time) AS pull FROM tweet_messages),
+f AS (
   SELECT date_trunc('minute', first_pull) AS minute, count(*) AS firsts
-  FROM (SELECT message_id, min(pull_time) AS first_pull FROM tweet_messages GROUP BY message_id)
+  FROM (SELECT message_id, min(pull) AS first_pull FROM t GROUP BY message_id)
   GROUP BY 1),
 m AS (
-  SELECT date_trunc('minute', pull_time) AS minute, count(*) AS deliveries,
-         count(DISTINCT message_id) AS messages
-  FROM tweet_messages GROUP BY 1)
+  SELECT date_trunc('minute', pull) AS minute, count(*) AS deliveries, count(DISTINCT message_id) AS messages
+  FROM t GROUP BY 1)
 SELECT m.minute, m.deliveries::BIGINT AS deliveries, m.messages::BIGINT AS messages,
        (m.deliveries - coalesce(f.firsts, 0))::BIGINT AS repeats
 FROM m LEFT JOIN f USING (minute)
@@ -166,9 +166,9 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DUPLICATE_DELIVERIES_SQL = r"""
-SELECT message_id, min(publish_time) AS publish_time, count(*)::BIGINT AS deliveries,
+SELECT message_id, timezone('UTC', min(publish_time)) AS publish_time, count(*)::BIGINT AS deliveries,
        count(DISTINCT pull_time)::BIGINT AS distinct_pulls,
-       min(pull_time) AS first_pull, max(pull_time) AS last_pull
+       timezone('UTC', min(pull_time)) AS first_pull, timezone('UTC', max(pull_time)) AS last_pull
 FROM tweet_messages GROUP BY message_id HAVING count(*) > 1
 """
 

@@ -79,6 +79,12 @@ def router_batch_stream_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.multiset_diff(batch, stream, "batch_only", "stream_only")
 
 
+MESSAGE_STREAM_READ_SQL = r"""
+SELECT message_id, data AS value, timezone('UTC', date_trunc('millisecond', publish_time)) AS timestamp
+FROM (SELECT DISTINCT ON (message_id) * FROM tweet_messages ORDER BY message_id, pull_time, publish_time)
+"""
+
+
 def message_stream_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic as a stream of distinct messages: id, payload and message time."""
     work = run_dir(spark, "message-stream")

@@ -38,3 +38,9 @@ PAIRS = [
 def test_query_equals_sql(spark, data_dir, which, query, sql):
     base = f"{data_dir}/{which}"
     assert helpers.bag(query(spark, base).collect()) == helpers.sql_bag(base, sql)
+
+
+def test_message_stream_equals_sql(spark, sf001):
+    # Deliveries of one message carry one payload here, so any tie-break agrees.
+    got = helpers.bag(stream_queries.message_stream_read(spark, sf001).collect())
+    assert got == helpers.sql_bag(sf001, stream_queries.MESSAGE_STREAM_READ_SQL)

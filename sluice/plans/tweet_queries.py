@@ -16,7 +16,7 @@ from sluice.functions.tweet_fields import JOB_PHRASE
 from sluice.operators import activity, counting, routing, sketches, windows
 from sluice.plans import router
 from sluice.session import ensure_checkpoint_dir, run_dir
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, spread_small_scan
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def tweet_router_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tweet_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four required fields of every delivered payload (copies included)."""
-    fields = routing.extract_fields(messages(spark, base_dir).select("message_id", "pull_time", "data"))
+    rows = spread_small_scan(messages(spark, base_dir).select("message_id", "pull_time", "data"))
+    fields = routing.extract_fields(rows)
     return fields.select("message_id", "pull_time", "parsed",
                          F.col("tweet_id").alias("id_str"), F.col("tweet_txt").alias("text"),
                          F.col("user_id").alias("user_id_str"), "screen_name")

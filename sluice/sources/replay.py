@@ -1,10 +1,12 @@
 """Replay an archive as a stream, in arrival order.
 
-The archive is range-partitioned on its arrival column and written as one
-file per slice; the files' modification times are then set in slice order,
-so a file stream source reading one file per trigger sees the rows in
-arrival order, a slice per micro-batch.  Rows that share an arrival value
-always land in the same slice.
+The archive is range-partitioned on its arrival column into ``slices x
+files_per_slice`` contiguous ranges, one file each; the files' modification
+times are then set in range order, so a file stream source reading
+``files_per_slice`` files per trigger sees the rows in arrival order, about
+a slice per micro-batch, spread over several files so a batch is processed
+by several tasks.  Rows that share an arrival value always land in the same
+file.
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def land_in_order(archive: DataFrame, order_col: str, slices: int, dest: str) -> list[str]:
-    """Write ``archive`` under ``dest`` as ``slices`` files in ``order_col`` order.
+def land_in_order(archive: DataFrame, order_col: str, slices: int, dest: str,
+                  files_per_slice: int = 1) -> list[str]:
+    """Write ``archive`` under ``dest`` as ``slices * files_per_slice`` files in ``order_col`` order.
 
     Returns the data files in replay order.  ``dest`` must be a new folder.
+    Read it back with ``maxFilesPerTrigger = files_per_slice``.
     """
     spark = archive.sparkSession
-    (archive.repartitionByRange(slices, F.col(order_col))
+    (archive.repartitionByRange(slices * files_per_slice, F.col(order_col))
      .sortWithinPartitions(order_col)
      .write.mode("errorifexists").parquet(dest))
     fs, root = _hadoop_fs(spark, dest)

@@ -25,21 +25,37 @@ REPLAY_SLICES = 8
 LANDED_LINE = T.StructType(schemas.TEXT_LINES.fields + [T.StructField("modified_at", T.TimestampType())])
 
 
+#: Files per replayed micro-batch.  One keeps the replay to few files; a
+#: larger value spreads each batch over more tasks.
+REPLAY_FILES_PER_BATCH = 1
+
+
+def files_per_batch(spark: SparkSession) -> int:
+    """Files per replayed micro-batch (see ``REPLAY_FILES_PER_BATCH``)."""
+    return REPLAY_FILES_PER_BATCH
+
+
 def replay_messages(spark: SparkSession, base_dir: str, folder: str,
                     slices: int = REPLAY_SLICES) -> list[str]:
     """Lay ``tweet_messages`` out under ``folder`` in pull-time order."""
-    return replay.land_in_order(read_table(spark, base_dir, "tweet_messages"), "pull_time", slices, folder)
+    return replay.land_in_order(read_table(spark, base_dir, "tweet_messages"), "pull_time", slices, folder,
+                                files_per_batch(spark))
 
 
 def replay_lines(spark: SparkSession, base_dir: str, folder: str, slices: int = REPLAY_SLICES) -> list[str]:
     """Lay every text line out under ``folder`` in its file's modification order."""
     files = read_table(spark, base_dir, "text_files").select("file_id", "modified_at")
     lines = read_table(spark, base_dir, "text_lines").join(files, "file_id").select(*LANDED_LINE.names)
-    return replay.land_in_order(lines, "modified_at", slices, folder)
+    return replay.land_in_order(lines, "modified_at", slices, folder, files_per_batch(spark))
 
 
 def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(LANDED_LINE).option("maxFilesPerTrigger", 1).parquet(folder)
+    return (spark.readStream.schema(LANDED_LINE).option("maxFilesPerTrigger", files_per_batch(spark))
+            .parquet(folder))
+
+
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.read_stream(spark, folder, files_per_batch(spark))
 
 
 # -- router -------------------------------------------------------------------
@@ -48,7 +64,8 @@ def tweet_router_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the topic through the router; return the store's routed rows."""
     work = run_dir(spark, "router-stream")
     replay_messages(spark, base_dir, f"{work}/topic")
-    query = stream_router.start(spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint")
+    query = stream_router.start(spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint",
+                                files_per_batch(spark))
     sinks.run_to_end(query)
     return router.read_store(spark, f"{work}/store")
 
@@ -66,9 +83,10 @@ def tweet_router_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     topic, store, checkpoint = f"{work}/topic", f"{work}/store", f"{work}/checkpoint"
     half = max(1, len(staged) // 2)
     replay.move_files(spark, staged[:half], topic)
-    sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint))
+    k = files_per_batch(spark)
+    sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint, k))
     replay.move_files(spark, staged[half:], topic)
-    sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint))
+    sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint, k))
     return router.read_store(spark, store)
 
 
@@ -89,7 +107,7 @@ def message_stream_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic as a stream of distinct messages: id, payload and message time."""
     work = run_dir(spark, "message-stream")
     replay_messages(spark, base_dir, f"{work}/topic")
-    stream = messages.distinct_stream(messages.read_stream(spark, f"{work}/topic"))
+    stream = messages.distinct_stream(_message_stream(spark, f"{work}/topic"))
     view = messages.message_view(stream)
     sinks.run_to_end(sinks.start_append(view, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out").select("message_id", "value", "timestamp")
@@ -123,7 +141,7 @@ def streaming_windowed_word_count(spark: SparkSession, base_dir: str) -> DataFra
 
 def _routed_topic(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
     replay_messages(spark, base_dir, f"{work}/topic")
-    return stream_router.routed_stream(messages.read_stream(spark, f"{work}/topic"))
+    return stream_router.routed_stream(_message_stream(spark, f"{work}/topic"))
 
 
 def streaming_route_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:

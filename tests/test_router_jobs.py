@@ -82,3 +82,14 @@ def test_stop_mid_stream_and_resume(spark, sf001, expected):
     assert helpers.bag(router.read_store(spark, f"{work}/store").collect()) == expected
     rejected = router.tables(spark, f"{work}/store")["rejected"]
     assert helpers.bag(rejected.collect()) == helpers.bag(tweet_queries.tweet_rejects(spark, sf001).collect())
+
+
+def test_stream_routing_before_dedup_gives_same_rows(spark, sf001, expected):
+    from sluice.streaming import router as stream_router
+    from sluice.streaming import sinks
+
+    work = run_dir(spark, "router-route-first")
+    stream_queries.replay_messages(spark, sf001, f"{work}/topic")
+    query = stream_router.start(spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint", route_first=True)
+    sinks.run_to_end(query)
+    assert helpers.bag(router.read_store(spark, f"{work}/store").collect()) == expected

@@ -132,3 +132,15 @@ def test_tweet_fields_match_brute_force(spark, sf001):
            if helpers.strict_object(r["data"]) is not None else [None] * 4))
         for r in rows)
     assert helpers.bag(tweet_queries.tweet_fields(spark, sf001).collect()) == expected
+
+
+def test_wide_input_routes_before_dedup_with_same_rows(spark, sf001, odd):
+    from sluice.sources.tables import read_table
+
+    for base in (sf001, odd):
+        wide = read_table(spark, base, "tweet_messages").repartition(spark.sparkContext.defaultParallelism * 2)
+        assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        got = helpers.bag(routing.route_archive(wide).select(*routing.ROUTED_COLUMNS).collect())
+        assert got == helpers.routed_by_brute_force(base)
+        narrow = routing.route_archive(wide, fields=["route", "timestamp"]).select("message_id", "route", "timestamp")
+        assert helpers.bag(narrow.collect()) == helpers.bag((k[0], k[1], k[4]) for k in got.elements())

@@ -62,17 +62,16 @@ def contains_phrase(text: Column, phrase: str = JOB_PHRASE) -> Column:
     return text.contains(phrase)
 
 
-def full_text(variant: Column) -> Column:
-    """``extended_tweet.full_text`` when it is a JSON string, else null."""
-    return json_string(variant, "extended_tweet.full_text")
+#: Top-level keys of the notices that a stream sends between tweets.
+NOTICE_KINDS = ["delete", "scrub_geo", "limit", "status_withheld", "user_withheld", "disconnect", "warning"]
 
 
 def notice_kind(variant: Column) -> Column:
-    """``delete``, ``limit`` or another stream-notice key when the payload is a notice.
+    """The kind of a stream notice, else null.
 
-    A notice is an object without ``id_str`` whose single top-level key names
-    the notice type.  Keys are read only for payloads without ``id_str``.
+    A notice is an object without ``id_str`` whose only top-level key is one
+    of :data:`NOTICE_KINDS`; a tweet that lost its other fields isn't one.
     """
     keys = F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))
-    no_id = F.try_variant_get(variant, "$.id_str", "variant").isNull()
-    return F.when(no_id, F.when(F.size(keys) == 1, F.try_element_at(keys, F.lit(1))))
+    kind = F.when(F.size(keys) == 1, F.try_element_at(keys, F.lit(1)))
+    return F.when(kind.isin(NOTICE_KINDS), kind)

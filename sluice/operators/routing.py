@@ -115,23 +115,15 @@ def route_archive(messages: DataFrame, phrase: str = tf.JOB_PHRASE,
                   extra: dict[str, str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Keep each message's first delivery and route it.
 
-    For an input split wider than the cluster (any large archive), every
-    delivery is routed where it is read and redeliveries are dropped after:
-    the deduplicating shuffle then carries only the routed ``fields`` a
-    query uses (the raw payload for rejected messages only) instead of whole
-    payloads, at the price of one extra parse per redelivery.  A small input
-    read by fewer tasks than there are cores is deduplicated first instead,
-    so the parse runs in parallel after the one shuffle.  Both orders choose
-    the same delivery (see :func:`first_deliveries`) and give the same rows.
+    Every delivery is routed where it is read and redeliveries are dropped
+    after: the deduplicating shuffle then carries only the routed ``fields``
+    a query uses (the raw payload for rejected messages only) instead of
+    whole payloads, at the price of one extra parse per redelivery.  The
+    delivery kept is the one that :func:`first_deliveries` keeps.
     Output: ``message_id, publish_time, arrival`` and the chosen fields
     (default: all routed fields and any ``extra`` fields).
     """
     wanted = list(fields) if fields is not None else ROUTED_FIELDS + list(extra or {})
-    spark = messages.sparkSession
-    if messages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        routed = route_messages(first_deliveries(messages), phrase, extra)
-        trimmed = routed.withColumn("raw", F.when(F.col("route") == F.lit(REJECTED), F.col("raw")))
-        return trimmed.select("message_id", "publish_time", "arrival", *wanted)
     keyed = messages.select("message_id", "publish_time", "pull_time", "data", *_arrival_order()[2:])
     routed = route_messages(keyed, phrase, extra)
     # The event time derives from the publish time, which is carried anyway.

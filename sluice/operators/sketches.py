@@ -1,82 +1,25 @@
-"""Approximate summaries: heavy hitters and distinct counts.
-
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al.,
-*Mergeable Summaries*, PODS 2012).  Each partition reduces its words to at
-most ``m`` counters; the summaries are merged with one small shuffle.  Every
-estimate is at most the true count and at least the true count minus
-``N / (m + 1)``, where ``N`` is the number of words.
-"""
+"""Frequent words and distinct counts."""
 
 from __future__ import annotations
 
-import math
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The per-partition summary runs in Python workers; ship this module's code
-# with the task so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Relative standard deviation used for distinct-count estimates.
 DISTINCT_RSD = 0.01
 
 
-def _reduce(counts: dict, m: int) -> dict:
-    """Misra-Gries reduction: keep at most ``m`` counters."""
-    if len(counts) <= m:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[m]
-    return {w: c - cut for w, c in counts.items() if c > cut}
-
-
-def _partition_summary(m: int):
-    def summarise(batches):
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for word, c in pdf["word"].value_counts().items():
-                counts[word] = counts.get(word, 0) + int(c)
-            if len(counts) > 4 * m:
-                counts = _reduce(counts, m)
-        counts = _reduce(counts, m)
-        # A null word carries the partition's number of words.
-        yield pd.DataFrame({"word": [None] + list(counts.keys()),
-                            "count": pd.Series([total] + list(counts.values()), dtype="int64")})
-    return summarise
-
-
 def heavy_hitters(words: DataFrame, phi: float) -> DataFrame:
-    """Words with an estimated share of at least ``phi / 2`` of all words.
+    """Words that make up at least the share ``phi`` of all words, with their counts.
 
-    With ``m = ceil(2 / phi)`` counters the error is below ``phi * N / 2``,
-    so every word with count ``>= phi * N`` is returned, none with count
-    ``< phi * N / 2`` is, and each ``count_estimate`` lies in
-    ``[count - phi * N / 2, count]``.  Input: one row per word occurrence.
+    Input: one row per word occurrence.  Counts are exact; occurrences are
+    added up before the one shuffle, and the total is taken from the counts.
     """
     if not 0 < phi < 1:
         raise ValueError("phi must be in (0, 1)")
-    m = math.ceil(2 / phi)
-    summaries = words.select("word").mapInPandas(_partition_summary(m), "word string, count long")
-    # The merged summary is small (at most m rows per partition); it is
-    # cached because two scalars are read from it before the final filter.
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).cache()
-    # Scalars: the number of words, and the (m+1)-th largest merged counter,
-    # which is subtracted from all counters.  The latter is a distributed
-    # top-(m+1); only m+1 numbers reach the driver.
-    total_row = merged.filter(F.col("word").isNull()).select("count").first()
-    n = total_row["count"] if total_row else 0
-    counters = merged.filter(F.col("word").isNotNull())
-    top = counters.orderBy(F.col("count").desc()).limit(m + 1).select("count").collect()
-    cut = top[m]["count"] if len(top) > m else 0
-    estimate = F.col("count") - F.lit(cut)
-    return (counters.filter((estimate > 0) & (estimate >= F.lit(phi * n / 2)))
-            .select("word", estimate.cast("bigint").alias("count_estimate")))
+    counts = words.groupBy("word").agg(F.count("*").alias("count_estimate"))
+    total = counts.agg(F.sum("count_estimate")).scalar()
+    return counts.filter(F.col("count_estimate") >= phi * total)
 
 
 def distinct_estimate(col: str, rsd: float = DISTINCT_RSD):

@@ -16,7 +16,7 @@ from sluice.functions.tweet_fields import JOB_PHRASE
 from sluice.operators import activity, counting, routing, sketches, windows
 from sluice.plans import router
 from sluice.session import ensure_checkpoint_dir, run_dir
-from sluice.sources.tables import read_table, spread_small_scan
+from sluice.sources.tables import read_table
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def tweet_router_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tweet_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four required fields of every delivered payload (copies included)."""
-    rows = spread_small_scan(messages(spark, base_dir).select("message_id", "pull_time", "data"))
+    rows = messages(spark, base_dir).select("message_id", "pull_time", "data")
     fields = routing.extract_fields(rows)
     return fields.select("message_id", "pull_time", "parsed",
                          F.col("tweet_id").alias("id_str"), F.col("tweet_txt").alias("text"),
@@ -244,7 +244,7 @@ def top_words_per_hour(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, phi: float = 0.001) -> DataFrame:
-    """Heavy-hitter words of accepted tweets with estimated counts (Misra-Gries)."""
+    """Heavy-hitter words of accepted tweets with their counts."""
     words = tokens.explode_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt")
     return sketches.heavy_hitters(words, phi)
 
@@ -268,7 +268,8 @@ def truncated_phrase_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     phrase survives only in ``extended_tweet.full_text`` the tweet is routed
     general.  Output: ``message_id, tweet_id, tweet_txt, full_text``.
     """
-    routed = routing.route_archive(messages(spark, base_dir), extra={"full_text": "extended_tweet.full_text"})
+    routed = routing.route_archive(messages(spark, base_dir), extra={"full_text": "extended_tweet.full_text"},
+                                   fields=["route", "tweet_id", "tweet_txt", "full_text"])
     return (routed.filter((F.col("route") == routing.GENERAL) & F.col("full_text").contains(JOB_PHRASE))
             .select("message_id", "tweet_id", "tweet_txt", "full_text"))
 

@@ -18,17 +18,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Column pruning and filters applied later reach the Parquet scan.
     """
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(base_dir, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer partitions than cores.
-
-    A file with a single row group is scanned by a single task; before
-    per-row work such as JSON parsing, such an input is redistributed
-    round-robin.  Inputs already split wider than the cluster's parallelism
-    (every large input) are returned unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

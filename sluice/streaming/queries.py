@@ -9,6 +9,7 @@ the stream is drained.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators import quality
@@ -30,32 +31,32 @@ LANDED_LINE = T.StructType(schemas.TEXT_LINES.fields + [T.StructField("modified_
 REPLAY_FILES_PER_BATCH = 1
 
 
-def files_per_batch(spark: SparkSession) -> int:
-    """Files per replayed micro-batch (see ``REPLAY_FILES_PER_BATCH``)."""
-    return REPLAY_FILES_PER_BATCH
-
-
 def replay_messages(spark: SparkSession, base_dir: str, folder: str,
                     slices: int = REPLAY_SLICES) -> list[str]:
     """Lay ``tweet_messages`` out under ``folder`` in pull-time order."""
     return replay.land_in_order(read_table(spark, base_dir, "tweet_messages"), "pull_time", slices, folder,
-                                files_per_batch(spark))
+                                REPLAY_FILES_PER_BATCH)
 
 
 def replay_lines(spark: SparkSession, base_dir: str, folder: str, slices: int = REPLAY_SLICES) -> list[str]:
-    """Lay every text line out under ``folder`` in its file's modification order."""
+    """Lay every text line out under ``folder`` in its file's modification order.
+
+    Lines of files that the catalogue lacks come first.
+    """
     files = read_table(spark, base_dir, "text_files").select("file_id", "modified_at")
-    lines = read_table(spark, base_dir, "text_lines").join(files, "file_id").select(*LANDED_LINE.names)
-    return replay.land_in_order(lines, "modified_at", slices, folder, files_per_batch(spark))
+    lines = read_table(spark, base_dir, "text_lines").join(files, "file_id", "left")
+    lines = lines.withColumn("modified_at", F.coalesce("modified_at", F.timestamp_seconds(F.lit(0))))
+    lines = lines.select(*LANDED_LINE.names)
+    return replay.land_in_order(lines, "modified_at", slices, folder, REPLAY_FILES_PER_BATCH)
 
 
 def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.readStream.schema(LANDED_LINE).option("maxFilesPerTrigger", files_per_batch(spark))
+    return (spark.readStream.schema(LANDED_LINE).option("maxFilesPerTrigger", REPLAY_FILES_PER_BATCH)
             .parquet(folder))
 
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.read_stream(spark, folder, files_per_batch(spark))
+    return messages.read_stream(spark, folder, REPLAY_FILES_PER_BATCH)
 
 
 # -- router -------------------------------------------------------------------
@@ -65,7 +66,7 @@ def tweet_router_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = run_dir(spark, "router-stream")
     replay_messages(spark, base_dir, f"{work}/topic")
     query = stream_router.start(spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint",
-                                files_per_batch(spark))
+                                REPLAY_FILES_PER_BATCH)
     sinks.run_to_end(query)
     return router.read_store(spark, f"{work}/store")
 
@@ -83,7 +84,7 @@ def tweet_router_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     topic, store, checkpoint = f"{work}/topic", f"{work}/store", f"{work}/checkpoint"
     half = max(1, len(staged) // 2)
     replay.move_files(spark, staged[:half], topic)
-    k = files_per_batch(spark)
+    k = REPLAY_FILES_PER_BATCH
     sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint, k))
     replay.move_files(spark, staged[half:], topic)
     sinks.run_to_end(stream_router.start(spark, topic, store, checkpoint, k))

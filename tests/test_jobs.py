@@ -16,25 +16,26 @@ def _lines(spark, lines):
 
 def test_word_count_job_writes_and_meters(spark):
     out = tempfile.mkdtemp(prefix="sluice-wc-") + "/out"
-    lines = _lines(spark, ["hi there", "hi", "hi sue bob", "hi sue", "", "bob hi", " \t"])
+    lines = _lines(spark, ["rain falls", "Rain rain", "", "the roof: rain-proof", " \t", "roof"])
     result = jobs.word_count_job(lines, out)
     got = {(r.word, r["count"], r.value) for r in result.counts.collect()}
-    assert got == {("hi", 5, "hi: 5"), ("there", 1, "there: 1"), ("sue", 2, "sue: 2"), ("bob", 2, "bob: 2")}
+    assert got == {("rain", 3, "rain: 3"), ("Rain", 1, "Rain: 1"), ("falls", 1, "falls: 1"),
+                   ("the", 1, "the: 1"), ("roof", 2, "roof: 2"), ("proof", 1, "proof: 1")}
     assert result.metrics.get["emptyLines"] == 2
     written = {r.value for r in spark.read.text(out).collect()}
-    assert written == {"hi: 5", "there: 1", "sue: 2", "bob: 2"}
+    assert written == {"rain: 3", "Rain: 1", "falls: 1", "the: 1", "roof: 2", "proof: 1"}
 
 
 def test_filtered_count_job(spark):
-    lines = _lines(spark, ["stomach secret Flourish message Flourish here Flourish"])
+    lines = _lines(spark, ["Flourish, they said; flourish!", "An army marches on its stomach. Flourish/Flourish"])
     expected = spark.createDataFrame([("Flourish", 3), ("stomach", 1)], "word string, count bigint")
     result = jobs.filtered_count_job(lines, "Flourish|stomach", expected)
     assert sorted(tuple(r) for r in result.counts.collect()) == [("Flourish", 3), ("stomach", 1)]
-    assert result.metrics.get == {"matchedWords": 2, "unmatchedWords": 3}
+    assert result.metrics.get == {"matchedWords": 2, "unmatchedWords": 8}
 
 
 def test_filtered_count_job_fails_on_mismatch(spark):
-    lines = _lines(spark, ["stomach Flourish Flourishing"])
+    lines = _lines(spark, ["Flourishing towns need a stomach for change"])
     expected = spark.createDataFrame([("Flourish", 3), ("stomach", 1)], "word string, count bigint")
     with pytest.raises(quality.ResultMismatch):
         jobs.filtered_count_job(lines, "Flourish|stomach", expected)

@@ -93,3 +93,22 @@ def test_stream_routing_before_dedup_gives_same_rows(spark, sf001, expected):
     query = stream_router.start(spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint", route_first=True)
     sinks.run_to_end(query)
     assert helpers.bag(router.read_store(spark, f"{work}/store").collect()) == expected
+
+
+def test_a_store_has_one_kind_of_writer(spark, sf001, tmp_path):
+    from sluice.sources import messages
+    from sluice.streaming import router as streaming
+
+    archive = messages.read_archive(spark, f"{sf001}/tweet_messages.parquet")
+    archive.limit(20).write.parquet(f"{tmp_path}/topic")
+    batch, stream = f"{tmp_path}/batch", f"{tmp_path}/stream"
+    once = {"availableNow": True}
+    rows = router.backfill(archive.limit(20), batch).count()
+    with pytest.raises(router.StoreConflict):
+        streaming.start(spark, f"{tmp_path}/topic", batch, f"{tmp_path}/c1", trigger=once)
+    assert router.read_store(spark, batch).count() == rows
+    streaming.start(spark, f"{tmp_path}/topic", stream, f"{tmp_path}/c2", trigger=once).awaitTermination()
+    streamed = router.read_store(spark, stream).count()
+    with pytest.raises(router.StoreConflict):
+        router.backfill(archive, stream)
+    assert router.read_store(spark, stream).count() == streamed > 0

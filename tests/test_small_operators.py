@@ -70,3 +70,12 @@ def test_kafka_records_become_messages(spark):
     assert msgs.columns == ["message_id", "publish_time", "pull_time", "delivery_attempt", "ordering_key", "data"]
     routed = {r.message_id: r.route for r in routing.route_messages(routing.first_deliveries(msgs)).collect()}
     assert routed == {(2 << 40) | 5: "general", 9: "rejected"}
+
+
+def test_notice_kinds_leave_out_broken_tweets(spark):
+    from sluice.functions import tweet_fields as tf
+
+    # Payloads made up for the test.
+    rows = [('{"delete": {"status": {}}}',), ('{"limit": {"track": 3}}',), ('{"text": "broken tweet"}',), ('{}',), ("[1]",)]
+    df = spark.createDataFrame(rows, "data string").select(tf.notice_kind(tf.parse_payload(F.col("data"))).alias("kind"))
+    assert [r.kind for r in df.collect()] == ["delete", "limit", None, None, None]

@@ -223,7 +223,7 @@ def test_stream_notices(spark, sf001, archive, payloads):
     c = collections.Counter()
     for m in msgs:
         obj = helpers.strict_object(payloads[m["message_id"]]["data"])
-        if obj is not None and "id_str" not in obj and len(obj) == 1:
+        if obj is not None and len(obj) == 1 and next(iter(obj)) in ("delete", "limit"):
             c[(_bucket(m["publish"], 3600000), next(iter(obj)))] += 1
     assert c
     _check(spark, sf001, tq.stream_notices_hourly, [(*k, n) for k, n in c.items()])

@@ -71,10 +71,9 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
             (toxic if label >= 0.5 else other).update(terms(text))
-    names = list(toxic)
-    yield pd.DataFrame({"term": names, "toxic": [toxic[t] for t in names], "other": [other[t] for t in names]})
-    rest = [t for t in other if t not in toxic]
-    yield pd.DataFrame({"term": rest, "toxic": 0, "other": [other[t] for t in rest]})
+    names = list(toxic | other)
+    yield pd.DataFrame({"term": pd.Series(names, dtype=object), "toxic": [toxic[t] for t in names],
+                        "other": [other[t] for t in names]}).astype({"toxic": "int64", "other": "int64"})
 
 
 def find_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> list[str]:

@@ -35,7 +35,9 @@ ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "u1"), ("offset", "<u8"), ("size"
                   ("crc", "<u4")])
 #: Bytes of compressed frames that are handed to Spark as one row.
 ROW_BYTES = 4 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
+#: Texts are cut into words so many characters at a time, or one long text alone.
+AT_ONCE = 1_000_000
 
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -92,6 +94,17 @@ class Encoder:
         return [first.tobytes() + b"".join(map(self.known.__getitem__, parts[1:])) for first, parts in zip(starts, cut)]
 
 
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text) > AT_ONCE:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text)
+    yield some
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID) -> None:
     """Encode every ``text`` of ``docs`` and write the files in ascending order of ``doc_id``.
 
@@ -105,7 +118,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
         end, table, row, offset = struct.pack("<I", end_id), [], [], 0
         size = 0
         for batch in batches:
-            texts = encoder.encode([text or "" for text in batch["text"]])
+            texts = (ids for some in _slices([t or "" for t in batch["text"]]) for ids in encoder.encode(some))
             for doc_id, ids in zip(batch["doc_id"].astype("Int64"), texts):
                 ids += end
                 frame = packer.compress(ids)

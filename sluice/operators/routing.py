@@ -8,6 +8,9 @@ fields).  The same functions serve batch and streaming inputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,31 +31,25 @@ TWEET_COLUMNS = ["tweet_id", "tweet_txt", "timestamp", "user_id", "screen_name"]
 REJECT_COLUMNS = ["message_id", "raw", "timestamp", "reject_reason"]
 
 
-def _arrival_order() -> list[Column]:
-    """Order of the deliveries of one message: pull time, publish time, then
-    the payload (null first, then by its 64-bit hash) to break exact ties."""
-    return [F.col("pull_time").alias("_pull"), F.col("publish_time").alias("_publish"),
-            F.col("data").isNotNull().alias("_has_data"), F.xxhash64(F.col("data")).alias("_data_hash")]
+def _delivery_order(digit: Column) -> Column:
+    """Pull time, publish time and a last digit as one fixed-width number.
+
+    A ``min_by`` over such a number is a hash aggregate, while a minimum over
+    a struct sorts its input.  A missing time counts as 1970.
+    """
+    pull = F.coalesce(F.unix_micros("pull_time"), F.lit(0)).cast("decimal(18,0)")
+    rest = F.coalesce(F.unix_micros("publish_time"), F.lit(0)) * 10 + digit
+    return pull * F.lit(Decimal(10**19)) + rest.cast("decimal(19,0)")
 
 
-def first_deliveries(messages: DataFrame, carry: tuple[str, ...] = ("data",)) -> DataFrame:
-    """One row per ``message_id``: its first delivery by pull time.
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """``message_id, publish_time, arrival`` of each message's first delivery.
 
-    Redeliveries and copied rows add nothing.  Output columns are
-    ``message_id, publish_time, arrival`` and the ``carry`` columns;
-    ``arrival`` is the pull time of the first delivery.  Only the carried
-    columns travel through the shuffle.  Partial aggregation collapses
-    copies before the shuffle, so a message delivered many times costs one
-    row per input partition.
+    Reads no payload.
     """
-    first = F.min(F.struct(*_arrival_order(), *[F.col(c) for c in carry]))
-    return (messages
-            .groupBy("message_id")
-            .agg(first.alias("_first"))
-            .select("message_id",
-                    F.col("_first._publish").alias("publish_time"),
-                    F.col("_first._pull").alias("arrival"),
-                    *[F.col(f"_first.{c}").alias(c) for c in carry]))
+    return (messages.groupBy("message_id")
+            .agg(F.min_by("publish_time", _delivery_order(F.lit(0))).alias("publish_time"),
+                 F.min("pull_time").alias("arrival")))
 
 
 def extract_fields(df: DataFrame, data: str = "data", extra: dict[str, str] | None = None) -> DataFrame:
@@ -107,38 +104,48 @@ def route_messages(first: DataFrame, phrase: str = tf.JOB_PHRASE,
     )
 
 
-#: Columns of a routed distinct message, after ``message_id, publish_time, arrival``.
+#: Columns of a routed distinct message, after its key, ``publish_time`` and ``arrival``.
 ROUTED_FIELDS = ["route", "tweet_id", "tweet_txt", "timestamp", "user_id", "screen_name", "reject_reason", "raw"]
 
 
 def route_archive(messages: DataFrame, phrase: str = tf.JOB_PHRASE,
-                  extra: dict[str, str] | None = None, fields: list[str] | None = None) -> DataFrame:
+                  extra: dict[str, str] | None = None, fields: list[str] | None = None,
+                  key: Sequence[str] = ("message_id",)) -> DataFrame:
     """Keep each message's first delivery and route it.
 
     Every delivery is routed where it is read and redeliveries are dropped
     after: the deduplicating shuffle then carries only the routed ``fields``
     a query uses (the raw payload for rejected messages only) instead of
-    whole payloads, at the price of one extra parse per redelivery.  The
-    delivery kept is the one that :func:`first_deliveries` keeps.
-    Output: ``message_id, publish_time, arrival`` and the chosen fields
+    whole payloads, at the price of one extra parse per redelivery.
+
+    The first delivery is that with the earliest pull time, then publish
+    time.  Among exact ties an accepted payload goes before a rejected one,
+    then a missing payload before others, then the smaller payload hash.
+    ``key`` names the columns that identify a message.
+    Output: the key, ``publish_time, arrival`` and the chosen fields
     (default: all routed fields and any ``extra`` fields).
     """
     wanted = list(fields) if fields is not None else ROUTED_FIELDS + list(extra or {})
-    keyed = messages.select("message_id", "publish_time", "pull_time", "data", *_arrival_order()[2:])
-    routed = route_messages(keyed, phrase, extra)
+    keyed = messages.select(*key, "publish_time", "pull_time", "data",
+                            F.col("data").isNotNull().alias("_has_data"), F.xxhash64("data").alias("_data_hash"))
+    routes = F.array(*[F.lit(r) for r in ROUTES])
+    routed = route_messages(keyed, phrase, extra).withColumn("_code", F.array_position(routes, F.col("route")))
     # The event time derives from the publish time, which is carried anyway.
-    carried = [c for c in wanted if c != "timestamp"]
-    values = [F.when(F.col("route") == F.lit(REJECTED), F.col("raw")).alias("raw") if c == "raw" else F.col(c)
-              for c in carried]
-    first = F.min(F.struct(F.col("pull_time").alias("_pull"), F.col("publish_time").alias("_publish"),
-                           "_has_data", "_data_hash", *values))
-    out = (routed.groupBy("message_id").agg(first.alias("_first"))
-           .select("message_id", F.col("_first._publish").alias("publish_time"),
-                   F.col("_first._pull").alias("arrival"),
-                   *[F.col(f"_first.{c}").alias(c) for c in carried]))
-    if "timestamp" in wanted:
-        out = out.withColumn("timestamp", times.to_millis_precision("publish_time"))
-    return out.select("message_id", "publish_time", "arrival", *wanted)
+    carried = [c for c in wanted if c not in ("timestamp", "route")]
+    if carried:
+        values = [F.when(F.col("route") == F.lit(REJECTED), F.col("raw")).alias("raw") if c == "raw" else F.col(c)
+                  for c in carried]
+        first = F.min(F.struct("pull_time", "publish_time", "_code", "_has_data", "_data_hash", *values))
+        out = (routed.groupBy(*key).agg(first.alias("_first"))
+               .select(*key, "_first.publish_time", F.col("_first.pull_time").alias("arrival"), "_first._code",
+                       *[F.col(f"_first.{c}").alias(c) for c in carried]))
+    else:
+        order = _delivery_order(F.col("_code"))
+        out = routed.groupBy(*key).agg(F.min_by("publish_time", order).alias("publish_time"),
+                                       F.min("pull_time").alias("arrival"), F.min_by("_code", order).alias("_code"))
+    out = (out.withColumn("route", F.element_at(routes, F.col("_code").cast("int")))
+           .withColumn("timestamp", times.to_millis_precision("publish_time")))
+    return out.select(*key, "publish_time", "arrival", *wanted)
 
 
 def routed_rows(routed: DataFrame) -> DataFrame:

@@ -26,79 +26,39 @@ def assign_window(df: DataFrame, ts: str, size_ms: int) -> DataFrame:
             .withColumn("window_end", times.bucket_end("window_start", size_ms)))
 
 
-#: Rows per arrival slice when slices are sized from the data: a few
-#: hundred megabytes of narrow rows, comfortable for one sorted window task.
-ROWS_PER_SLICE = 2_000_000
-
-
-def slice_count(df: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> int:
-    """Number of arrival slices for ``df``: at least the shuffle partitions,
-    and enough that no slice holds more than about ``rows_per_slice`` rows."""
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, -(-df.count() // rows_per_slice))
-
-
-def arrival_cuts(arrivals: DataFrame, arrival: str, slices: int) -> list[float]:
-    """Cut points (epoch microseconds) splitting arrivals into ~``slices`` equal slices.
-
-    Approximate quantiles, one number per slice, read to the driver once and
-    used as literals, so every later use of the slices agrees.
-    """
-    if slices <= 1:
-        return []
-    probs = [i / slices for i in range(1, slices)]
-    us = arrivals.select(F.unix_micros(F.col(arrival)).cast("double").alias("_a"))
-    return sorted({c for c in us.approxQuantile("_a", probs, 0.5 / slices) if c is not None})
+#: Arrival times are gathered by the minute to carry a running maximum across them.
+ARRIVAL_BUCKET_MS = times.MS_PER_MINUTE
 
 
 def with_prior_max(df: DataFrame, arrival: str, event: str, out: str = "prior_max",
-                   slices: int | None = None, cuts: list[float] | None = None) -> DataFrame:
+                   bucket_ms: int = ARRIVAL_BUCKET_MS) -> DataFrame:
     """Add ``out``: the largest ``event`` among rows with a strictly earlier ``arrival``.
 
-    A running maximum over the whole arrival order, computed without putting
-    all rows in one task.  Arrival times are cut into contiguous slices at
-    fixed ``cuts`` (by default approximate quantiles of ``df`` itself; equal
-    arrivals always share a slice).  One window pass per slice gives both
-    the running maximum inside the slice and the slice's maximum; the slice
-    maxima are carried over the preceding slices in a table of one row per
-    slice and joined back.  Both uses of the window read one shuffle.
+    Rows are first reduced to one maximum per distinct arrival time, so many
+    rows with one arrival time cost one.  The running maximum is then taken
+    within each bucket of arrival times and carried across buckets.  Only that last
+    step runs in one task, over one row per bucket: its size follows the
+    time span, not the number of rows.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if cuts is None:
-        cuts = arrival_cuts(df, arrival, n)
-    timed = (df.withColumn("_arrival_us", F.unix_micros(F.col(arrival)))
-             .withColumn("_arrival_dbl", F.col("_arrival_us").cast("double")))
-    bucketizer = Bucketizer(splits=[float("-inf"), *cuts, float("inf")],
-                            inputCol="_arrival_dbl", outputCol="_slice")
-    sliced = bucketizer.transform(timed)
-    ordered = Window.partitionBy("_slice").orderBy("_arrival_us")
-    windowed = sliced.select(
-        "*",
-        F.max(event).over(ordered.rangeBetween(Window.unboundedPreceding, -1)).alias("_within"),
-        F.max(event).over(Window.partitionBy("_slice")).alias("_slice_max"))
-    per_slice = windowed.groupBy("_slice").agg(F.max("_slice_max").alias("_slice_max"))
-    carried = per_slice.select(
-        "_slice",
-        F.max("_slice_max").over(
-            Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    # One row per slice: a table whose size is the slice count, not the data.
-    joined = windowed.join(F.broadcast(carried), "_slice", "left")
-    return (joined.withColumn(out, F.greatest("_within", "_before"))
-            .drop("_slice", "_arrival_us", "_arrival_dbl", "_within", "_before", "_slice_max"))
+    latest = (df.groupBy(arrival).agg(F.max(event).alias("_latest"))
+              .withColumn("_bucket", times.bucket_start(arrival, bucket_ms)))
+    earlier = Window.partitionBy("_bucket").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+    within = latest.withColumn("_within", F.max("_latest").over(earlier))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (latest.groupBy("_bucket").agg(F.max("_latest").alias("_bucket_latest"))
+               .select("_bucket", F.max("_bucket_latest").over(before).alias("_before")))
+    prior = within.join(carried, "_bucket").select(arrival, F.greatest("_within", "_before").alias(out))
+    return df.join(prior, arrival, "left").select(*df.columns, out)
 
 
 def with_lateness(first_accepted: DataFrame, size_ms: int = TWEET_WINDOW_MS,
-                  delay_ms: int = ALLOWED_LATENESS_MS, slices: int | None = None,
-                  cuts: list[float] | None = None) -> DataFrame:
+                  delay_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
     """Add window bounds, ``watermark`` at arrival and the ``late`` flag.
 
     Input has ``timestamp`` (event time) and ``arrival``.
     """
     windowed = assign_window(first_accepted, "timestamp", size_ms)
-    prior = with_prior_max(windowed, "arrival", "timestamp", "_prior", slices, cuts)
+    prior = with_prior_max(windowed, "arrival", "timestamp", "_prior")
     watermark = F.timestamp_millis(times.epoch_ms("_prior") - F.lit(delay_ms))
     return (prior.withColumn("watermark", watermark).drop("_prior")
             .withColumn("late", F.coalesce(F.col("watermark") >= F.col("window_end"), F.lit(False))))

@@ -112,14 +112,14 @@ def tweet_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def _lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted messages with their window, watermark at arrival and late flag.
 
-    The lateness computation reads its input three times (arrival cuts,
-    slice maxima, running maxima), so the narrow accepted rows are written
-    once to the shared checkpoint folder instead of re-parsing the archive.
+    The lateness computation reads its input more than once, so the narrow
+    accepted rows are written once to the shared checkpoint folder instead of
+    re-parsing the archive.
     """
     ensure_checkpoint_dir(spark)
     narrow = (accepted_archive(spark, base_dir, ["timestamp"])
               .select("message_id", "timestamp", "arrival").checkpoint())
-    return windows.with_lateness(narrow, slices=windows.slice_count(narrow))
+    return windows.with_lateness(narrow)
 
 
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ FROM m LEFT JOIN f USING (minute)
 
 def delivery_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per publish hour: messages and approximate p50/p90/p99 first-delivery lag."""
-    return activity.delivery_lag_quantiles(routing.first_deliveries(messages(spark, base_dir), carry=()))
+    return activity.delivery_lag_quantiles(routing.first_arrivals(messages(spark, base_dir)))
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,8 +282,8 @@ def stream_notices_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from sluice.functions import tweet_fields as tf
 
-    first = routing.first_deliveries(messages(spark, base_dir))
-    parsed = first.select("publish_time", F.explode(F.array(tf.parse_payload(F.col("data")))).alias("_v"))
+    rejected = routed_archive(spark, base_dir, ["raw"]).filter(F.col("route") == routing.REJECTED)
+    parsed = rejected.select("publish_time", F.explode(F.array(tf.parse_payload(F.col("raw")))).alias("_v"))
     kinds = parsed.select("publish_time", tf.notice_kind(F.col("_v")).alias("kind")).filter(F.col("kind").isNotNull())
     return (kinds.groupBy(times.bucket_start("publish_time", times.MS_PER_HOUR).alias("hour"), "kind")
             .agg(F.count(F.lit(1)).alias("notices")))

@@ -110,7 +110,8 @@ def first_deliveries(rows):
     """``{message_id: row}`` keeping each message's earliest delivery."""
     first = {}
     for r in rows:
-        key = (norm(r["pull_time"]), norm(r["publish_time"]), r["data"] is not None, payload_hash(r["data"]))
+        rank = ("classified", "general", "rejected").index(route_payload(r["data"])[0])
+        key = (norm(r["pull_time"]), norm(r["publish_time"]), rank, r["data"] is not None, payload_hash(r["data"]))
         cur = first.get(r["message_id"])
         if cur is None or key < cur[0]:
             first[r["message_id"]] = (key, r)

@@ -36,3 +36,11 @@ def test_author_counts_combine_before_shuffle(spark, sf001):
     plan = _plan(tweet_queries.user_hourly_counts(spark, sf001))
     assert "partial_count" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_forgetting_redeliveries_needs_no_sort(spark, sf001):
+    for query in (tweet_queries.tweet_windows, tweet_queries.tweet_window_counts, tweet_queries.route_volume_hourly,
+                  tweet_queries.delivery_lag_quantiles):
+        assert "SortAggregate" not in _plan(query(spark, sf001))
+    lag = _plan(tweet_queries.delivery_lag_quantiles(spark, sf001))
+    assert "data:string" not in lag

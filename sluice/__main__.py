@@ -19,9 +19,8 @@ import sys
 
 def _query_modules():
     from sluice.plans import label_queries, sink_queries, text_queries, tweet_queries
-    from sluice.streaming import queries as stream_queries
 
-    return [text_queries, tweet_queries, label_queries, sink_queries, stream_queries]
+    return [text_queries, tweet_queries, label_queries, sink_queries]
 
 
 def find_query(name: str):

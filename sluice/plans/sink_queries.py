@@ -25,9 +25,9 @@ def new_database(spark: SparkSession, prefix: str) -> str:
 
 
 def routed_table_append(spark: SparkSession, base_dir: str,
-                        table: str = "classified_fintech_tweets") -> DataFrame:
+                        table: str = "classified_tweets") -> DataFrame:
     """Create the classified table on first append, append the batch twice, read it back."""
-    db = new_database(spark, "tweetify")
+    db = new_database(spark, "routing")
     target = f"{db}.{table}"
     # Written once to the shared checkpoint folder: both appends read it.
     ensure_checkpoint_dir(spark)
@@ -89,8 +89,8 @@ def field_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 SINK_SCHEMA_CHECK_SQL = r"""
 WITH d AS (
   SELECT DISTINCT table_name, position, lower(column_name) AS n,
-         CASE upper(trim(data_type)) WHEN 'LONG' THEN 'BIGINT' WHEN 'INTEGER' THEN 'INT'
-              ELSE upper(trim(data_type)) END AS t
+         CASE upper(data_type) WHEN 'LONG' THEN 'BIGINT' WHEN 'INTEGER' THEN 'INT'
+              ELSE upper(data_type) END AS t
   FROM sink_columns),
 o AS (SELECT table_name, n, t, (row_number() OVER (PARTITION BY table_name ORDER BY position) - 1) AS i FROM d),
 e AS (SELECT * FROM (VALUES (0, 'tweet_id', 'STRING'), (1, 'tweet_txt', 'STRING'), (2, 'timestamp', 'TIMESTAMP'),
@@ -141,7 +141,9 @@ def schema_guarded_append(spark: SparkSession, base_dir: str) -> DataFrame:
     outcomes = []
     for name, cols in declared.items():
         db_name, _, table_name = name.rpartition(".")
-        db = databases.setdefault(db_name.lower(), new_database(spark, db_name or "default"))
+        if db_name.lower() not in databases:
+            databases[db_name.lower()] = new_database(spark, db_name or "default")
+        db = databases[db_name.lower()]
         target = f"{db}.`{table_name}`"
         tables.create_table(spark, target, cols)
         try:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.sinks import tables
+
 
 def start_append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -32,14 +34,11 @@ def start_table_append(df: DataFrame, table: str, checkpoint: str,
     An existing table must have the stream's ordered column names and types;
     otherwise the start is refused before any batch runs.
     """
-    from sluice.sinks.tables import SchemaMismatch, columns_of, first_difference
-
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
-        existing = columns_of(spark.table(table).schema)
-        diff = first_difference(existing, columns_of(df.schema))
-        if diff is not None:
-            raise SchemaMismatch(f"table {table} has columns {existing}; first difference at {diff}")
+        tables.require_columns(spark, table, tables.columns_of(df.schema))
+    else:
+        tables.create_database(spark, table)
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

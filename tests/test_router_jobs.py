@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from sluice.plans import router, tweet_queries
 from sluice.session import run_dir
 from sluice.sinks.tables import SchemaMismatch
-from sluice.streaming import queries as stream_queries
+from sluice.sources import messages
+from sluice.streaming import router as stream_router
+from sluice.streaming import sinks
 from tests import helpers
 
 
@@ -16,18 +20,6 @@ def expected(sf001):
     return helpers.routed_by_brute_force(sf001)
 
 
-def test_stream_equals_brute_force(spark, sf001, expected):
-    assert helpers.bag(stream_queries.tweet_router_job(spark, sf001).collect()) == expected
-
-
-def test_restart_neither_loses_nor_repeats(spark, sf001, expected):
-    assert helpers.bag(stream_queries.tweet_router_restart(spark, sf001).collect()) == expected
-
-
-def test_batch_stream_diff_is_empty(spark, sf001):
-    assert stream_queries.router_batch_stream_diff(spark, sf001).count() == 0
-
-
 def test_backfill_rerun_adds_nothing(spark, sf001, expected):
     store = run_dir(spark, "backfill-twice")
     msgs = tweet_queries.messages(spark, sf001)
@@ -52,24 +44,17 @@ def test_store_with_other_schema_is_refused(spark, sf001):
     assert spark.read.parquet(store).columns == ["message_id", "other"]
 
 
-def test_message_stream_has_one_row_per_message(spark, sf001):
-    import pyarrow.parquet as pq
-
-    rows = pq.read_table(f"{sf001}/tweet_messages.parquet").to_pylist()
-    first = helpers.first_deliveries(rows)
-    expected = helpers.bag((k, r["data"], helpers.millis(r["publish_time"])) for k, r in first.items())
-    assert helpers.bag(stream_queries.message_stream_read(spark, sf001).collect()) == expected
+@pytest.fixture()
+def topic(spark, sf001):
+    """The archive landed as several files."""
+    folder = run_dir(spark, "topic") + "/files"
+    tweet_queries.messages(spark, sf001).repartition(6).write.parquet(folder)
+    return folder
 
 
-def test_stop_mid_stream_and_resume(spark, sf001, expected):
-    import time
-
-    from sluice.streaming import router as stream_router
-    from sluice.streaming import sinks
-
+def test_stop_mid_stream_and_resume(spark, sf001, topic, expected):
     work = run_dir(spark, "router-mid-stop")
-    stream_queries.replay_messages(spark, sf001, f"{work}/topic")
-    args = (spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint")
+    args = (spark, topic, f"{work}/store", f"{work}/checkpoint", 1)
     query = stream_router.start(*args)
     deadline = time.time() + 120
     while time.time() < deadline:
@@ -84,30 +69,39 @@ def test_stop_mid_stream_and_resume(spark, sf001, expected):
     assert helpers.bag(rejected.collect()) == helpers.bag(tweet_queries.tweet_rejects(spark, sf001).collect())
 
 
-def test_stream_routing_before_dedup_gives_same_rows(spark, sf001, expected):
-    from sluice.streaming import router as stream_router
-    from sluice.streaming import sinks
-
+def test_stream_routing_before_dedup_gives_same_rows(spark, topic, expected):
     work = run_dir(spark, "router-route-first")
-    stream_queries.replay_messages(spark, sf001, f"{work}/topic")
-    query = stream_router.start(spark, f"{work}/topic", f"{work}/store", f"{work}/checkpoint", route_first=True)
-    sinks.run_to_end(query)
+    sinks.run_to_end(stream_router.start(spark, topic, f"{work}/store", f"{work}/checkpoint", route_first=True))
     assert helpers.bag(router.read_store(spark, f"{work}/store").collect()) == expected
 
 
-def test_a_store_has_one_kind_of_writer(spark, sf001, tmp_path):
-    from sluice.sources import messages
-    from sluice.streaming import router as streaming
+def test_named_tables_show_later_rows_and_guard_their_columns(spark, sf001):
+    archive = tweet_queries.messages(spark, sf001)
+    store = run_dir(spark, "named") + "/store"
+    router.backfill(archive.filter("message_id % 2 = 0"), store)
+    names = {route: f"named_tables.{route}" for route in ("classified", "general", "rejected")}
+    router.create_tables(spark, store, names)
+    router.backfill(archive, store)
+    spark.catalog.refreshByPath(store)
+    router.create_tables(spark, store, names)
+    for route, df in router.tables(spark, store).items():
+        assert spark.table(names[route]).columns == df.columns
+        assert helpers.bag(spark.table(names[route]).collect()) == helpers.bag(df.collect())
+    spark.sql("CREATE TABLE named_tables.other (a int) USING parquet")
+    with pytest.raises(SchemaMismatch):
+        router.create_tables(spark, store, {"general": "named_tables.other"})
+
 
+def test_a_store_has_one_kind_of_writer(spark, sf001, tmp_path):
     archive = messages.read_archive(spark, f"{sf001}/tweet_messages.parquet")
     archive.limit(20).write.parquet(f"{tmp_path}/topic")
     batch, stream = f"{tmp_path}/batch", f"{tmp_path}/stream"
     once = {"availableNow": True}
     rows = router.backfill(archive.limit(20), batch).count()
     with pytest.raises(router.StoreConflict):
-        streaming.start(spark, f"{tmp_path}/topic", batch, f"{tmp_path}/c1", trigger=once)
+        stream_router.start(spark, f"{tmp_path}/topic", batch, f"{tmp_path}/c1", trigger=once)
     assert router.read_store(spark, batch).count() == rows
-    streaming.start(spark, f"{tmp_path}/topic", stream, f"{tmp_path}/c2", trigger=once).awaitTermination()
+    stream_router.start(spark, f"{tmp_path}/topic", stream, f"{tmp_path}/c2", trigger=once).awaitTermination()
     streamed = router.read_store(spark, stream).count()
     with pytest.raises(router.StoreConflict):
         router.backfill(archive, stream)

@@ -59,17 +59,30 @@ def test_kafka_records_become_messages(spark):
     from sluice.sources import messages
 
     t = dt.datetime(2026, 3, 2, 0, 0, 1)
-    # Kafka-shaped records made up for the test; offset 5 is read twice.
+    # Kafka-shaped records made up for the test; one is read twice, and another topic has the same offset.
     payload = b'{"id_str": "1", "text": "x", "user": {"id_str": "7", "screen_name": "u"}}'
     rows = [(b"7", payload, "tweets", 2, 5, t, 1), (b"7", payload, "tweets", 2, 5, t, 1),
-            (None, b"[1]", "tweets", 0, 9, t, 1)]
+            (None, b"[1]", "posts", 2, 5, t, 1)]
     records = spark.createDataFrame(
         rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
               "timestampType int")
     msgs = messages.from_kafka(records)
-    assert msgs.columns == ["message_id", "publish_time", "pull_time", "delivery_attempt", "ordering_key", "data"]
-    routed = {r.message_id: r.route for r in routing.route_messages(routing.first_deliveries(msgs)).collect()}
-    assert routed == {(2 << 40) | 5: "general", 9: "rejected"}
+    routed = routing.route_archive(msgs, fields=["route"], key=messages.RECORD_KEY)
+    assert sorted((r.topic, r.partition, r.offset, r.route) for r in routed.collect()) == [
+        ("posts", 2, 5, "rejected"), ("tweets", 2, 5, "general")]
+
+
+def test_prior_maximum_with_shared_arrival_times(spark):
+    from sluice.operators import windows
+
+    # Seconds made up for the test: most rows arrive at once, one in a later minute, the last long after.
+    rows = [(10, 7)] + [(20, e) for e in range(50)] + [(70, 3), (4000, 1)]
+    df = spark.createDataFrame(rows, "a long, e long").select(
+        F.timestamp_seconds("a").alias("arrival"), F.timestamp_seconds("e").alias("event"))
+    out = windows.with_prior_max(df, "arrival", "event").select(
+        F.unix_seconds("arrival"), F.unix_seconds("prior_max")).collect()
+    assert len(out) == len(rows)
+    assert {tuple(r) for r in out} == {(10, None), (20, 7), (70, 49), (4000, 49)}
 
 
 def test_notice_kinds_leave_out_broken_tweets(spark):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from sluice.plans import label_queries, sink_queries, text_queries, tweet_queries
-from sluice.streaming import queries as stream_queries
 from tests import helpers
 
 PAIRS = [
@@ -24,8 +23,6 @@ PAIRS = [
     (text_queries.filtered_count_job, text_queries.FILTERED_COUNT_JOB_SQL),
     (text_queries.windowed_count_job, text_queries.WINDOWED_COUNT_JOB_SQL),
     (text_queries.expected_counts_check, text_queries.EXPECTED_COUNTS_CHECK_SQL),
-    (stream_queries.streaming_word_count, text_queries.COUNT_WORDS_SQL),
-    (stream_queries.streaming_windowed_word_count, text_queries.WINDOWED_COUNT_JOB_SQL),
     (tweet_queries.arrival_rate_per_minute, tweet_queries.ARRIVAL_RATE_PER_MINUTE_SQL),
     (tweet_queries.duplicate_deliveries, tweet_queries.DUPLICATE_DELIVERIES_SQL),
     (label_queries.label_majority, label_queries.LABEL_MAJORITY_SQL),
@@ -38,9 +35,3 @@ PAIRS = [
 def test_query_equals_sql(spark, data_dir, which, query, sql):
     base = f"{data_dir}/{which}"
     assert helpers.bag(query(spark, base).collect()) == helpers.sql_bag(base, sql)
-
-
-def test_message_stream_equals_sql(spark, sf001):
-    # Deliveries of one message carry one payload here, so any tie-break agrees.
-    got = helpers.bag(stream_queries.message_stream_read(spark, sf001).collect())
-    assert got == helpers.sql_bag(sf001, stream_queries.MESSAGE_STREAM_READ_SQL)

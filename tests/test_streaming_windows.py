@@ -1,6 +1,6 @@
 """Window firings of the streaming counts: append, update and discarding panes.
 
-Each micro-batch is one landed file; the event times per batch, and what
+Each micro-batch is landed on its own; the event times per batch, and what
 each mode must emit, follow a 20-second window with 500 ms lateness.
 """
 
@@ -12,54 +12,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.session import run_dir
-from sluice.sources import replay
 from sluice.streaming import counts, sinks
 
 BATCHES = [[1000, 19999, 20000], [20499], [20499], [5000], [20500], [21000], [6000], [60000]]
 
 
-def _land(spark, folder):
-    # Made-up accepted tweets, one file per batch, in batch order.
-    rows = [(b, ms) for b, times in enumerate(BATCHES) for ms in times]
-    df = spark.createDataFrame(rows, "batch int, ms long").select(
-        "batch", F.timestamp_millis("ms").alias("timestamp"), F.lit("general").alias("route"))
-    replay.land_in_order(df, "batch", len(BATCHES), folder)
-
-
-def _stream(spark, folder):
-    return (spark.readStream.schema("batch int, timestamp timestamp, route string")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+def _run(spark, work, start):
+    """Land made-up accepted tweets batch by batch; drain each with a query from ``start``."""
+    for times in BATCHES:
+        df = spark.createDataFrame([(ms,) for ms in times], "ms long").select(
+            F.timestamp_millis("ms").alias("timestamp"), F.lit("general").alias("route"))
+        df.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        sinks.run_to_end(start(spark.readStream.schema("timestamp timestamp, route string").parquet(f"{work}/in")))
 
 
 @pytest.fixture()
 def work(spark):
-    w = run_dir(spark, "panes")
-    _land(spark, f"{w}/in")
-    return w
-
-
-def _sec(rows):
-    return collections.Counter({int(r.window_start.timestamp()) % 86400: r["count"] for r in rows})
+    return run_dir(spark, "panes")
 
 
 def test_append_emits_each_window_once_after_it_closes(spark, work):
-    df = counts.tweet_window_counts(_stream(spark, f"{work}/in"))
-    sinks.run_to_end(sinks.start_append(df, f"{work}/out", f"{work}/cp"))
+    _run(spark, work, lambda rows: sinks.start_append(counts.tweet_window_counts(rows), f"{work}/out", f"{work}/cp"))
     got = {int(r.window_start.timestamp()) % 86400: r["count"] for r in spark.read.parquet(f"{work}/out").collect()}
     assert got == {0: 3, 20: 5}
 
 
 def test_update_keeps_late_rows_until_window_expires(spark, work):
-    df = counts.tweet_window_counts(_stream(spark, f"{work}/in"))
-    sinks.run_to_end(sinks.start_updates(df, f"{work}/fire", f"{work}/cp"))
+    _run(spark, work, lambda rows: sinks.start_updates(counts.tweet_window_counts(rows), f"{work}/fire", f"{work}/cp"))
     last = sinks.latest_values(sinks.read_firings(spark, f"{work}/fire"), ["window_start", "route"], ["count"])
     got = {int(r.window_start.timestamp()) % 86400: r["count"] for r in last.collect()}
     assert got == {0: 3, 20: 5, 60: 1}
 
 
 def test_discarding_panes_sum_to_window_totals(spark, work):
-    df = counts.tweet_window_counts(_stream(spark, f"{work}/in"), with_batch_time=True)
-    sinks.run_to_end(sinks.start_updates(df, f"{work}/fire", f"{work}/cp"))
+    _run(spark, work, lambda rows: sinks.start_updates(counts.tweet_window_counts(rows, with_batch_time=True),
+                                                       f"{work}/fire", f"{work}/cp"))
     panes = sinks.read_firings(spark, f"{work}/fire").collect()
     per_window = collections.defaultdict(list)
     for r in panes:

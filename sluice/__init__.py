@@ -3,7 +3,7 @@
 The package is organised by role:
 
 * ``sources``   - declared-schema readers for the message archive, text
-  files and lines, and an arrival-ordered replay of an archive as a stream.
+  files and lines.
 * ``functions`` - Column expressions: strict tweet field extraction,
   Unicode word tokens, UTC time rendering and time buckets.
 * ``operators`` - DataFrame -> DataFrame steps: validation and routing,

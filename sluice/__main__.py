@@ -1,13 +1,15 @@
 """Command line: run a job or print a named query.
 
-    python -m sluice word-count --lines <parquet> --output <folder>
-    python -m sluice filtered-count --lines <parquet> [--pattern P]
-    python -m sluice windowed-count --lines <parquet> --output <folder> [--shards N]
+    python -m sluice word-count (--text <glob> | --lines <parquet>) --output <folder>
+    python -m sluice filtered-count (--text <glob> | --lines <parquet>) [--pattern P]
+                                    [--expected <parquet> [--report <folder>]]
+    python -m sluice windowed-count (--text <glob> | --lines <parquet>) --output <folder> [--shards N]
     python -m sluice route --messages <parquet> --store <folder>
     python -m sluice route-stream --topic <folder> --store <folder> --checkpoint <folder>
     python -m sluice query <name> --tables <folder> [--limit N]
 
-Paths may be any file system Spark can read.  ``query`` runs one of the
+``--text`` reads plain text files; ``--lines`` a table with ``file_id, line_no, line``.
+Paths may be on any file system Spark can read.  ``query`` runs one of the
 named queries over a folder holding ``<table>.parquet`` files.
 """
 
@@ -32,6 +34,21 @@ def find_query(name: str):
     raise SystemExit(f"no query named {name}")
 
 
+def _add_lines(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--text", help="folder or glob of text files")
+    source.add_argument("--lines", help="Parquet table of lines")
+
+
+def _read_lines(spark, args: argparse.Namespace):
+    """The chosen lines, and the columns that identify one."""
+    from sluice.sources import schemas, text
+
+    if args.text:
+        return text.read_lines(spark, args.text), ["line"]
+    return spark.read.schema(schemas.TEXT_LINES).parquet(args.lines), ["file_id", "line_no"]
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse arguments and run the chosen command."""
     parser = argparse.ArgumentParser(prog="python -m sluice", description=__doc__,
@@ -39,13 +56,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
     sub = parser.add_subparsers(dest="command", required=True)
     wc = sub.add_parser("word-count")
-    wc.add_argument("--lines", required=True)
+    _add_lines(wc)
     wc.add_argument("--output", required=True)
     fc = sub.add_parser("filtered-count")
-    fc.add_argument("--lines", required=True)
+    _add_lines(fc)
     fc.add_argument("--pattern", default="Flourish|stomach")
+    fc.add_argument("--expected", default=None, help="rows word, count that the result must equal")
+    fc.add_argument("--report", default=None, help="where to write every difference before failing")
     wn = sub.add_parser("windowed-count")
-    wn.add_argument("--lines", required=True)
+    _add_lines(wn)
     wn.add_argument("--output", required=True)
     wn.add_argument("--shards", type=int, default=None)
     rt = sub.add_parser("route")
@@ -75,20 +94,20 @@ def main(argv: list[str] | None = None) -> int:
 
     from sluice.plans import jobs, router
     from sluice.sources import messages
-    from sluice.sources import schemas
 
     if args.command == "word-count":
-        lines = spark.read.schema(schemas.TEXT_LINES).parquet(args.lines)
+        lines, _ = _read_lines(spark, args)
         result = jobs.word_count_job(lines, args.output)
         print(f"words: {result.counts.count()}  blank lines: {result.metrics.get['emptyLines']}")
     elif args.command == "filtered-count":
-        lines = spark.read.schema(schemas.TEXT_LINES).parquet(args.lines)
-        result = jobs.filtered_count_job(lines, args.pattern)
+        lines, _ = _read_lines(spark, args)
+        expected = spark.read.parquet(args.expected) if args.expected else None
+        result = jobs.filtered_count_job(lines, args.pattern, expected, report=args.report)
         result.counts.show(truncate=False)
         print(result.metrics.get)
     elif args.command == "windowed-count":
-        lines = spark.read.schema(schemas.TEXT_LINES).parquet(args.lines)
-        out = jobs.windowed_count_job(lines, args.output, ["file_id", "line_no"], num_shards=args.shards)
+        lines, key = _read_lines(spark, args)
+        out = jobs.windowed_count_job(lines, args.output, key, num_shards=args.shards)
         print(f"window-word rows: {out.count()}")
     elif args.command == "route":
         routed = router.backfill(messages.read_archive(spark, args.messages), args.store)

@@ -93,3 +93,17 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int,
 def word_rank_order() -> list[Column]:
     """Count descending, then word ascending by code point."""
     return [F.col("count").desc(), F.col("word").asc()]
+
+
+def keywords(counts: DataFrame, group: str, k: int) -> DataFrame:
+    """The ``k`` most telling words of each group, from word counts per group.
+
+    A word scores its count in the group times ``ln(all groups / groups with
+    the word)``, so words that every group holds score nothing and are left
+    out.  Ties in six decimals go by the word.  Adds ``groups, score, rank``.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups"))
+    total = counts.select(F.count_distinct(group)).first()[0]
+    scored = (counts.join(spread.filter(F.col("groups") < total), "word")
+              .withColumn("score", F.col("count") * F.log(F.lit(total) / F.col("groups"))))
+    return top_k_per_group(scored, [group], k, [F.round("score", 6).desc(), F.col("word").asc()])

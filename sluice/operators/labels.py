@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import tokens
@@ -58,6 +58,32 @@ def rule_confusion(majority_labels: DataFrame, accepted: DataFrame) -> DataFrame
         F.when(tp + fn > 0, tp / (tp + fn)).cast("double").alias("recall"))
 
 
+def phrases(text: str, longest: int) -> Column:
+    """The distinct runs of one to ``longest`` lower-case words of a text, joined by spaces."""
+    words = F.transform(tokens.words(text), F.lower)
+    lengths = F.filter(F.sequence(F.lit(1), F.lit(longest)), lambda n: n <= F.size(words))
+    runs = F.transform(lengths, lambda n: F.transform(
+        F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.array_join(F.slice(words, i, n), " ")))
+    return F.array_distinct(F.flatten(runs))
+
+
+def phrase_scores(majority_labels: DataFrame, accepted: DataFrame, longest: int = 7) -> DataFrame:
+    """How well each phrase of the labelled tweets would find job seekers.
+
+    A tweet holds a phrase when any of its texts does.  Tweets without a
+    majority or without a text don't count, and phrases that no job seeker
+    uses are left out.  Output: ``phrase, tp, fp, fn, f1``.
+    """
+    rows = training_rows(majority_labels, accepted).distinct()
+    seekers = rows.filter("label = 1").select(F.count_distinct("tweet_id")).first()[0]
+    held = rows.select("tweet_id", "label", F.explode(phrases("tweet_txt", longest)).alias("phrase")).distinct()
+    tp, fp = F.col("tp"), F.col("fp")
+    return (held.groupBy("phrase").agg(F.count_if(F.col("label") == 1).alias("tp"),
+                                       F.count_if(F.col("label") == 0).alias("fp"))
+            .filter(tp > 0)
+            .select("phrase", "tp", "fp", (F.lit(seekers) - tp).alias("fn"), (2 * tp / (tp + fp + seekers)).alias("f1")))
+
+
 def training_rows(majority_labels: DataFrame, accepted: DataFrame) -> DataFrame:
     """Accepted tweet texts with their majority label as ``label`` (1.0 = job seeking)."""
     truth = (majority_labels.filter(F.col("majority").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import labels
+from sluice.operators import counting, labels
 from sluice.plans.tweet_queries import accepted_archive
 from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sources.tables import read_table
@@ -36,6 +36,15 @@ def rule_vs_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.rule_confusion(label_majority(spark, base_dir), accepted_archive(spark, base_dir, ["tweet_id"]))
 
 
+def phrase_rule_search(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` phrases that would find labelled job seekers best, by F1 score."""
+    ensure_checkpoint_dir(spark)
+    texts = accepted_archive(spark, base_dir, ["tweet_id", "tweet_txt"]).select("tweet_id", "tweet_txt")
+    labelled = label_majority(spark, base_dir).dropna(subset="majority")
+    used = texts.join(labelled.select("tweet_id"), "tweet_id", "left_semi").checkpoint()
+    return counting.top_k(labels.phrase_scores(labelled, used), k, [F.col("f1").desc(), F.col("phrase").asc()])
+
+
 def job_seeking_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every accepted tweet with a classifier trained on majority labels.
 

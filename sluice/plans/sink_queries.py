@@ -110,21 +110,6 @@ def sink_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.declared_schema_check(read_table(spark, base_dir, "sink_columns"))
 
 
-def declared_tables(sink_columns: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """Declared ordered columns per table name.
-
-    The catalogue of declared columns is metadata (a few rows per table), so
-    it is read to the driver to issue table DDL.
-    """
-    rows = (sink_columns.dropDuplicates(["table_name", "position"])
-            .select("table_name", "position", "column_name", "data_type")
-            .orderBy("table_name", "position").collect())
-    out: dict[str, list[tuple[str, str]]] = {}
-    for r in rows:
-        out.setdefault(r["table_name"], []).append((r["column_name"], r["data_type"]))
-    return out
-
-
 def schema_guarded_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append classified tweets to every declared table whose schema matches.
 
@@ -132,7 +117,7 @@ def schema_guarded_append(spark: SparkSession, base_dir: str) -> DataFrame:
     (in a fresh database per declared database name), then the append is
     attempted; a mismatching table is refused before any write.
     """
-    declared = declared_tables(read_table(spark, base_dir, "sink_columns"))
+    declared = tables.declared_tables(read_table(spark, base_dir, "sink_columns"))
     # Routed once and written to the shared checkpoint folder; every
     # accepted append reads that copy instead of re-parsing the archive.
     ensure_checkpoint_dir(spark)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluice.functions import times, tokens
 from sluice.operators import counting, quality, sketches, windows
 from sluice.plans import jobs
-from sluice.session import run_dir
+from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sources import text
 from sluice.sources.tables import read_table
 
@@ -205,6 +205,29 @@ def window_labels(spark: SparkSession, base_dir: str, prefix: str = WINDOW_LABEL
                              "lines")
 
 
+FILE_KEYWORDS_SQL = r"""
+WITH c AS (
+  SELECT file_id, word, count(*)::BIGINT AS count
+  FROM (SELECT file_id, unnest(regexp_extract_all(line, '\p{L}+')) AS word FROM text_lines)
+  GROUP BY file_id, word),
+f AS (SELECT word, count(*)::BIGINT AS files FROM c GROUP BY word),
+s AS (
+  SELECT file_id, word, count, files, count * ln((SELECT count(DISTINCT file_id) FROM c) / files) AS score
+  FROM c JOIN f USING (word) WHERE files < (SELECT count(DISTINCT file_id) FROM c))
+SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY round(score, 6) DESC, word))::INTEGER AS rank,
+       word, count, files, score
+FROM s QUALIFY rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: frequent in it, in few others."""
+    ensure_checkpoint_dir(spark)
+    counts = counting.count_words(_lines(spark, base_dir), "line", ["file_id"]).checkpoint()
+    return counting.keywords(counts, "file_id", k).select(
+        "file_id", "rank", "word", "count", F.col("groups").alias("files"), "score")
+
+
 # -- jobs ----------------------------------------------------------------------
 
 WORD_COUNT_JOB_SQL = r"""
@@ -228,9 +251,10 @@ HAVING regexp_full_match(word, 'Flourish|stomach')
 
 
 def filtered_count_job(spark: SparkSession, base_dir: str,
-                       pattern: str = counting.DEFAULT_FILTER_PATTERN) -> DataFrame:
-    """Run the filtered count job (no expected rows given, so no assertion)."""
-    return jobs.filtered_count_job(_lines(spark, base_dir), pattern).counts
+                       pattern: str = counting.DEFAULT_FILTER_PATTERN,
+                       expected: DataFrame | None = None) -> DataFrame:
+    """Run the filtered count job; it fails if ``expected`` is given and differs."""
+    return jobs.filtered_count_job(_lines(spark, base_dir), pattern, expected).counts
 
 
 WINDOWED_COUNT_JOB_SQL = f"""
@@ -266,8 +290,8 @@ def expected_counts_check(spark: SparkSession, base_dir: str,
     """Differences between the filtered counts and the expected rows.
 
     Without ``expected`` the default rows (Flourish 3, stomach 1) are used.  The
-    result is the report; :func:`sluice.operators.quality.assert_empty`
-    turns it into a failing check.
+    result is the report; :func:`sluice.plans.jobs.filtered_count_job` with
+    ``expected`` and ``report`` writes it and then fails if it holds any row.
     """
     if expected is None:
         expected = spark.createDataFrame(DEFAULT_EXPECTED_COUNTS, "word string, count bigint")

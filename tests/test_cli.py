@@ -21,3 +21,12 @@ def test_word_count_command(spark, sf001, capsys):
 def test_query_command(spark, sf001, capsys):
     assert main(["query", "top_words", "--tables", sf001, "--limit", "3"]) == 0
     assert "|rank|" in capsys.readouterr().out
+
+
+def test_counts_over_text_files(spark, capsys):
+    work = run_dir(spark, "cli-text")
+    spark.createDataFrame([("one two",), ("",), ("two",)], "value string").write.text(f"{work}/files")
+    assert main(["word-count", "--text", f"{work}/files/*.txt", "--output", f"{work}/counts"]) == 0
+    assert "words: 2  blank lines: 1" in capsys.readouterr().out
+    assert main(["windowed-count", "--text", f"{work}/files", "--output", f"{work}/windows"]) == 0
+    assert "window-word rows:" in capsys.readouterr().out

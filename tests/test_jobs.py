@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from sluice.operators import quality
+from sluice.operators import counting, quality
 from sluice.plans import jobs
 
 
@@ -64,3 +64,19 @@ def test_windowed_job_separates_days_and_shards(spark):
     assert keys == {"20260302T000000-20260302T001000"}
     shards = {r.shard for r in spark.read.text(out + "/d1").select("shard").collect()}
     assert shards <= {0, 1, 2}
+
+
+def test_filtered_count_job_reports_before_failing(spark):
+    report = tempfile.mkdtemp(prefix="sluice-report-") + "/diff"
+    expected = spark.createDataFrame([("pear", 2)], "word string, count bigint")
+    with pytest.raises(quality.ResultMismatch):
+        jobs.filtered_count_job(_lines(spark, ["pear apple"]), "pear", expected, report=report)
+    assert sorted(tuple(r) for r in spark.read.parquet(report).collect()) == [
+        ("missing", "pear", 2), ("unexpected", "pear", 1)]
+
+
+def test_keywords_leave_out_words_of_every_group(spark):
+    counts = spark.createDataFrame([(1, "the", 9), (2, "the", 5), (1, "ant", 2), (1, "bee", 2), (2, "cat", 1)],
+                                   "file_id long, word string, count long")
+    got = [(r.file_id, r["rank"], r.word, r.groups) for r in counting.keywords(counts, "file_id", 2).collect()]
+    assert sorted(got) == [(1, 1, "ant", 1), (1, 2, "bee", 1), (2, 1, "cat", 1)]

@@ -35,19 +35,23 @@ _DIGIT_LETTERS = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s"
 _STEMS = range(4, 9)
 
 
-def terms(text: str | None) -> set[str]:
+def terms(text: str | None, starts: set[str] | None = None) -> set[str]:
     """The distinct words of a text, ending in ``$``, and their stems of 4 to 8 letters.
 
     A stem that several distinct words share is also listed with a ``+``.
 
     Case is folded, and digits inside a word are read as the letters they
-    stand for in disguised spellings.
+    stand for in disguised spellings.  With ``starts``, only terms with one of
+    these first four characters are listed.
     """
     found = set()
     for word in set(_WORD.findall((text or "").lower())):
         if not word.isalpha():
             word = word.translate(_DIGIT_LETTERS)
-        found.add(word + "$")
+        whole = word + "$"
+        if starts is not None and whole[:_STEMS[0]] not in starts:
+            continue
+        found.add(whole)
         for n in _STEMS:
             if len(word) < n:
                 break
@@ -56,10 +60,14 @@ def terms(text: str | None) -> set[str]:
     return found
 
 
+#: Digits between letters, found by the digits, which are rarer than letters.
+_DISGUISED = re.compile(r"[0134578](?<=[^\W\d_].)[0134578]*[^\W\d_]")
+
+
 def patterns(text: str | None) -> list[bool]:
     """Votes that need no lexicon: shouting, repeated exclamation marks, disguised spellings."""
     text = text or ""
-    return [len(text) > 20 and text.isupper(), "!!" in text, re.search(r"[^\W\d_][0134578]+[^\W\d_]", text) is not None]
+    return [len(text) > 20 and text.isupper(), "!!" in text, _DISGUISED.search(text) is not None]
 
 
 PATTERNS = 3
@@ -95,10 +103,14 @@ def find_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
 
 
 def votes(texts: pd.Series, place: dict[str, int]) -> np.ndarray:
-    """One row of votes per text: lexicon terms first, then patterns."""
+    """One row of votes per text: lexicon terms first, then patterns.
+
+    Only words that start like a term of the lexicon are cut into stems.
+    """
     out = np.zeros((len(texts), len(place) + PATTERNS), dtype=np.float32)
+    starts = {term[:_STEMS[0]] for term in place}
     for i, text in enumerate(texts):
-        out[i, [place[t] for t in terms(text) & place.keys()]] = 1
+        out[i, [place[t] for t in terms(text, starts) & place.keys()]] = 1
         out[i, len(place):] = patterns(text)
     return out
 

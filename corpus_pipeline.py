@@ -33,8 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    return minhash.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of every group of texts alike to four fifths or more."""
+    return minhash.drop_near_duplicates(docs, least=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

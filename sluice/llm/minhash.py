@@ -1,15 +1,15 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Two documents are linked when their sets of distinct five-word shingles meet
-``100 * intersection >= 85 * union``; linked documents, directly or through
-others, form a group.  The work goes from cheap to dear:
+``100 * intersection >= least * union``, with 85 as the usual ``least``; linked
+documents, directly or through others, form a group.  The work goes from cheap to dear:
 
-1. Each text is read once and reduced to 224 minima.  Rows of seven minima
-   form 32 bands, and the low four bits of every minimum are packed into a
-   112-byte signature.  Texts with equal shingle sets go on as one.
+1. Each text is read once and reduced to 224 minima.  Rows of minima form
+   bands (32 of seven at 85), and the low four bits of every minimum are packed
+   into a 112-byte signature.  Texts with equal shingle sets go on as one.
 2. Texts that share a band join its smallest id, which costs one row per text
    and band, never a row per pair.  The connected clumps hold every candidate.
-   A pair at the threshold misses all bands with probability under 1e-5.
+   A pair at the threshold misses all bands with probability under 2e-5.
 3. Inside clumps the packed signatures give a collision-corrected estimate of
    the similarity by counting equal bits; pairs that may reach the threshold
    are confirmed on their full shingle sets.
@@ -36,12 +36,13 @@ from sluice.llm.storage import save
 from sluice.sources.tables import table_path
 
 LEAST, OF = 85, 100
-BANDS, ROWS, BITS = 32, 7, 4
+MISSED = 2e-5
+BITS = 4
 CELL = 256
-#: Estimates this far under the threshold are six standard errors away from it.
+#: Estimates this far under the threshold are over five standard errors away from it.
 MARGIN = 0.2
 
-_HASHES = BANDS * ROWS
+_HASHES = 224
 _DRAW = np.random.default_rng(20).integers(0, 1 << 32, size=(3, _HASHES), dtype=np.uint64)
 _TIMES = (_DRAW[0] | np.uint64(1)).astype(np.uint32)
 _PLUS = _DRAW[1].astype(np.uint32)
@@ -61,10 +62,16 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def band_keys(low: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band; equal minima in a band give equal keys."""
-    sums = (low.astype(np.uint64) * _FOLD).reshape(BANDS, ROWS).sum(axis=1)
-    return mix(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+def band_rows(least: int) -> int:
+    """The most minima a band can have for pairs at the threshold to share one all but surely."""
+    return max((rows for rows in range(1, 17) if (1 - (least / OF) ** rows) ** (_HASHES // rows) < MISSED), default=1)
+
+
+def band_keys(low: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key per band of ``rows`` minima; equal minima in a band give equal keys."""
+    bands = _HASHES // rows
+    sums = (low.astype(np.uint64) * _FOLD)[:bands * rows].reshape(bands, rows).sum(axis=1)
+    return mix(sums + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
 def pack(low: np.ndarray) -> bytes:
@@ -81,14 +88,14 @@ def estimate(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (same / _HASHES - chance) / (1 - chance)
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> tuple[bool, float]:
+def linked(a: np.ndarray, b: np.ndarray, least: int) -> tuple[bool, float]:
     """Whether two shingle sets reach the threshold, and their Jaccard distance."""
     both = len(np.intersect1d(a, b, assume_unique=True))
     union = len(a) + len(b) - both
-    return OF * both >= LEAST * union, 1 - both / union
+    return OF * both >= least * union, 1 - both / union
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(batches: Iterator[pd.DataFrame], band: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -96,24 +103,24 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(s):
                 low = minima(s)
                 key = np.array([s.sum(), mix(s).sum()], dtype=np.uint64).view(np.int64)
-                rows.append((doc_id, len(s), int(key[0]), int(key[1]), band_keys(low), pack(low)))
+                rows.append((doc_id, len(s), int(key[0]), int(key[1]), band_keys(low, band), pack(low)))
             else:
                 rows.append((doc_id, 0, 0, 0, None, None))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "key_a", "key_b", "bands", "signature"])
 
 
-def _against_center(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _against_center(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
     known: tuple[int, np.ndarray] | None = None
     for batch in batches:
         rows = []
         for clump, node, center, text, center_text in batch.itertuples(index=False):
             if known is None or known[0] != center:
                 known = (center, shingle_set(center_text))
-            rows.append((clump, node, center, *linked(shingle_set(text), known[1])))
+            rows.append((clump, node, center, *linked(shingle_set(text), known[1], least)))
         yield pd.DataFrame(rows, columns=["clump", "node", "center", "linked", "apart"])
 
 
-def _links_of(cell: list[tuple]) -> list[tuple[int, int]]:
+def _links_of(cell: list[tuple], least: int) -> list[tuple[int, int]]:
     """Links that join the texts of one cell, at most one less than its texts.
 
     Rows are (node, side, joined, apart, text, signature).  Side 1 is compared
@@ -132,8 +139,8 @@ def _links_of(cell: list[tuple]) -> list[tuple[int, int]]:
     for i, row in enumerate(cell):
         if not row[1]:
             break
-        near = estimate(signatures[i], signatures) >= LEAST / OF - MARGIN
-        near &= (np.abs(apart - apart[i]) <= 1 - LEAST / OF + 1e-9) & (group != group[i])
+        near = estimate(signatures[i], signatures) >= least / OF - MARGIN
+        near &= (np.abs(apart - apart[i]) <= 1 - least / OF + 1e-9) & (group != group[i])
         near[:i] = False
         for j in np.flatnonzero(near):
             if group[i] == group[j]:
@@ -141,31 +148,33 @@ def _links_of(cell: list[tuple]) -> list[tuple[int, int]]:
             for k in (i, j):
                 if k not in sets:
                     sets[k] = shingle_set(cell[k][4])
-            if linked(sets[i], sets[j])[0]:
+            if linked(sets[i], sets[j], least)[0]:
                 found.append((nodes[i], nodes[j]))
                 group[group == group[j]] = group[i]
     return found
 
 
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cells(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
     """Handle rows that arrive sorted by cell, one cell in memory at a time."""
     key, rows = None, []
     for batch in batches:
         found = []
         for cell, *row in batch.itertuples(index=False):
             if cell != key and rows:
-                found += _links_of(rows)
+                found += _links_of(rows, least)
                 rows = []
             key = cell
             rows.append(tuple(row))
         yield pd.DataFrame(found, columns=["high", "low"], dtype="int64")
     if rows:
-        yield pd.DataFrame(_links_of(rows), columns=["high", "low"], dtype="int64")
+        yield pd.DataFrame(_links_of(rows, least), columns=["high", "low"], dtype="int64")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """Group the near-duplicates among the rows of ``docs``.
 
+    ``least`` is the similarity in hundredths from which two texts are linked.
+
     ``docs`` needs an integer ``doc_id`` and a ``text``; other columns are
     ignored.  The result has one row per input row: ``doc_id``, ``n_shingles``
     (size of the shingle set), ``component_id`` (smallest id in the group,
@@ -177,7 +186,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     kept.  An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    sketches = save(docs.mapInPandas(_sketch, SKETCH), "near-sketches")
+    band = band_rows(least)
+    sketches = save(docs.mapInPandas(lambda batches: _sketch(batches, band), SKETCH), "near-sketches")
     with_set = sketches.filter("n_shingles > 0 and doc_id is not null")
     copies = save(with_set.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node")), "near-copies")
     texts = with_set.withColumnRenamed("doc_id", "node").join(copies, ["key_a", "key_b", "node"])
@@ -206,7 +216,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     typical = save(typical.join(large.select(F.col("node").alias("center"), F.col("text").alias("center_text")),
                                 "center"), "near-centers")
     held = save(large.join(typical, "clump").select("clump", "node", "center", "text", "center_text")
-                .mapInPandas(_against_center, "clump long, node long, center long, linked boolean, apart double"),
+                .mapInPandas(lambda batches: _against_center(batches, least),
+                             "clump long, node long, center long, linked boolean, apart double"),
                 "near-held")
     loose = held.groupBy("clump").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("loose"))
     loose = save(loose.filter("loose > 0").select(
@@ -224,7 +235,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.struct("clump", "left", F.col("block").alias("right")).alias("cell"), *columns)
 
     cells = small.union(as_right).union(as_left).withColumn("cell", F.xxhash64("cell"))
-    confirmed = cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(_cells, "high long, low long")
+    confirmed = cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(
+        lambda batches: _cells(batches, least), "high long, low long")
     confirmed = confirmed.union(held.filter("linked").select("node", "center"))
     groups = connected_components(save(confirmed, "near-links"))
 
@@ -242,10 +254,10 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(table_path(base_dir, "documents")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group left.
 
     The smallest id stays.  Rows without an id or without words stay too.
     """
-    gone = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    gone = near_duplicates(docs, least).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(save(gone, "near-gone"), "doc_id", "left_anti").select(docs.columns)

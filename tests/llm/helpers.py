@@ -40,13 +40,13 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def near_groups(texts: dict[int, str]) -> dict[int, int]:
+def near_groups(texts: dict[int, str], least: int = 85) -> dict[int, int]:
     """Smallest reachable id of every text, from all pairs."""
     sets = {i: shingles(t) for i, t in texts.items()}
     group = {i: i for i in texts}
     for i in sorted(texts):
         for j in texts:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= least * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
     return group

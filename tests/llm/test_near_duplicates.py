@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from sluice.llm import components, minhash
 from tests.llm import helpers
 
@@ -42,6 +43,21 @@ def test_clump_larger_than_a_cell(spark, monkeypatch):
     _check(spark, texts)
 
 
+def test_corpus_drops_copies_alike_to_four_fifths(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(20):
+        words = helpers.prose(rng, 104)
+        texts += [" ".join(words), " ".join(words[:50] + ["changed"] + words[51:100] + ["end"] + words[101:])]
+    alike = [len(a & b) / len(a | b) for a, b in zip(*[iter(map(helpers.shingles, texts))] * 2)]
+    assert all(0.8 <= s < 0.85 for s in alike)
+    docs = helpers.documents(spark, texts)
+    kept = {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()}
+    assert kept == {i for i, first in helpers.near_groups(dict(enumerate(texts)), 80).items() if i == first}
+    assert kept == set(range(0, 40, 2))
+    assert all(r.kept for r in minhash.near_duplicates(docs).collect())
+
+
 def test_odd_rows(spark):
     docs = helpers.odd_documents(spark)
     found = minhash.near_duplicates(docs).collect()

@@ -2,7 +2,9 @@
 
 A signature starts at a common word and chains the next content words after it.
 Common words are spread over running prose and rare in menus and tables, so
-signatures follow the author's text.  A document's fingerprint is the set of
+signatures follow the author's text.  Long stretches without a common word,
+such as text in other languages, have a signature from every word instead, so
+that no part of a text goes unseen.  A document's fingerprint is the set of
 its signatures, each held as 32 bits.  Two fingerprints are compared by
 Jaccard similarity.  Their sizes alone bound it, so pairs too different in
 size for a wanted threshold are pruned before the sets are read.
@@ -26,6 +28,8 @@ ANCHORS = [
     "con", "de", "del", "el", "en", "los", "para", "por", "se", "su", "y",
 ]
 CHAIN = 2
+#: More content words than this in a row are a stretch that common words don't cover.
+STRETCH = 16
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -> Column:
@@ -33,15 +37,27 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -
 
     Words are runs of letters and digits in lower case.  A signature is an
     anchor with up to ``chain`` content words that follow it before the next
-    anchor.  The start of the text counts as an anchor.  A text without
-    content words has its own hash as its only signature; an empty or null
-    text has none.
+    anchor.  The start of the text counts as an anchor.  Where more than
+    ``STRETCH`` content words follow each other, and in a text without anchors,
+    every word starts a signature.  A text without content words has its own
+    hash as its only signature; an empty or null text has none.
     """
     plain = F.btrim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " "))
     spots = F.split(F.concat(F.lit("^ "), plain, F.lit(" ")), f" (?=(?:{'|'.join(anchors)}) )")
-    chains = F.filter(F.transform(spots, lambda s: F.substring_index(F.btrim(s), " ", chain + 1)),
-                      lambda s: F.contains(s, F.lit(" ")))
-    found = F.array_sort(F.array_distinct(F.transform(chains, lambda s: F.hash(s))))
+
+    def chains(spots: Column) -> Column:
+        first = F.filter(F.transform(spots, lambda s: F.substring_index(F.btrim(s), " ", chain + 1)),
+                         lambda s: F.contains(s, F.lit(" ")))
+        bare = F.filter(spots, lambda s: (F.size(spots) == 1) | (
+            F.substring_index(F.btrim(s), " ", STRETCH + 1) != F.btrim(s)))
+        return F.concat(first, F.flatten(F.transform(bare, lambda s: every_chain(F.split(F.btrim(s), " ")))))
+
+    def every_chain(words: Column) -> Column:
+        starts = F.when(F.size(words) > chain + 1, F.sequence(F.lit(2), F.size(words) - chain))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
+                           lambda i: F.array_join(F.slice(words, i, chain + 1), " "))
+
+    found = F.array_sort(F.array_distinct(F.transform(let(spots, chains), lambda s: F.hash(s))))
     return (F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<int>"))
             .otherwise(let(found, lambda f: F.when(F.size(f) > 0, f).otherwise(F.array(F.hash(text))))))
 

@@ -57,6 +57,21 @@ def test_edited_texts_and_fingerprints(spark):
     assert spotsigs.fingerprint_edits(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_see_stretches_without_common_words(spark):
+    rng = random.Random(7)
+    plain, other = helpers.prose(rng, 40), helpers.prose(rng, 38)
+    late = plain[:30] + ["changed"] + plain[31:]
+    texts = [plain, plain[:2] + other, late, ["the", "cat", "and", *plain], ["the", "cat", "and", *late], plain[:3],
+             plain[:2] + ["changed"]]
+    docs = helpers.documents(spark, [" ".join(words) for words in texts])
+    found = {r.doc_id: set(r.found) for r in docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("found"))
+             .collect()}
+    assert len(found[0] & found[1]) == 1
+    for one, changed in ((0, 2), (3, 4)):
+        assert len(found[one] - found[changed]) == len(found[changed] - found[one]) == 3
+    assert found[5] != found[6]
+
+
 PAGE = "page_id long, url string, html string, text string, key int"
 
 

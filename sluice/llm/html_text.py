@@ -2,8 +2,8 @@
 
 Pages of one host that lie next to each other by URL path share a template.
 Every page is cut into text lines, one for each block element.  The lines of a
-page and of its nearest neighbour are aligned by longest common subsequence,
-and lines that both have are deleted as template text.
+page and of the nearest page with other lines are aligned by longest common
+subsequence, and lines that both have are deleted as template text.
 
 Differencing alone can't tell a menu made of a page's own words from prose, nor
 a passage that two articles both quote from a template.  The markup settles
@@ -139,21 +139,22 @@ def shared_lines(one: list[str], other: list[str]) -> list[int]:
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         lines = [text_lines(page) for page in batch["html"]]
-        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "key": batch["key"],
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"],
                             "lines": [[t for t, _ in page] for page in lines],
                             "doubtful": [[i for i, (_, d) in enumerate(page) if d] for page in lines]})
 
 
 def _template(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of the doubtful lines of each page, the places that its nearest neighbour shares."""
+    """Places of the doubtful lines of each page that its nearest neighbour shares."""
     for batch in batches:
         out = []
         for row in batch.itertuples(index=False):
             near = [n for n in (row.previous, row.next) if n is not None and n["host"] == row.host]
             if near:
                 nearest = max(near, key=lambda n: len(commonprefix([n["path"], row.path])))
-                out.append((row.key, shared_lines(list(row.texts), list(nearest["texts"]))))
-        yield pd.DataFrame(out, columns=["key", "gone"])
+                shared = shared_lines(list(row.texts), list(nearest["texts"]))
+                out.append((row.copy, row.path, [row.doubtful[i] for i in shared]))
+        yield pd.DataFrame(out, columns=["copy", "path", "gone"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -162,20 +163,28 @@ def main_text(pages: DataFrame) -> DataFrame:
     The result has ``page_id``, ``url``, ``text`` and ``n_chars``.  Blocks are
     joined by line breaks; white space inside a block becomes one space.  Null
     and empty pages have an empty text.  Pages without a URL have no
-    neighbours.  Of repeated rows each gets the same text.
+    neighbours.  Pages of a host with the same lines are copies: none of them
+    is held against another, and what the first one by path shares with its
+    neighbour is deleted from all.
     """
-    keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("key"))
-    lines = save(keyed.mapInPandas(_cut, "page_id long, url string, key long, lines array<string>, doubtful array<int>"),
-                 "page-lines")
+    lines = save(pages.select("page_id", "url", "html").mapInPandas(
+        _cut, "page_id long, url string, lines array<string>, doubtful array<int>"), "page-lines")
     address = F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)([^?#]*)", 1)
     path = F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)([^?#]*)", 2)
+    lines = lines.withColumn("copy", F.xxhash64(F.lower(address), "lines"))
     open_lines = lines.filter((F.size("doubtful") > 0) & (address != "")).select(
-        F.lower(address).alias("host"), path.alias("path"), "key",
-        F.transform("doubtful", lambda i: F.get("lines", i)).alias("texts")).dropDuplicates(["key"])
-    paired = with_neighbours(open_lines, [F.col("host"), F.col("path"), F.col("key")])
-    gone = save(paired.mapInPandas(_template, "key long, gone array<int>").filter(F.size("gone") > 0), "page-template")
-    kept = lines.join(gone, "key", "left").withColumn("gone", F.transform(
-        F.coalesce("gone", F.array().cast("array<int>")), lambda i: F.get("doubtful", i)))
+        F.lower(address).alias("host"), path.alias("path"), "copy", "doubtful",
+        F.transform("doubtful", lambda i: F.get("lines", i)).alias("texts")).dropDuplicates(["path", "copy"])
+    order = [F.col("host"), F.col("path"), F.col("copy")]
+    # Of copies in a row only the first stays, so that neighbours always differ.
+    first = with_neighbours(open_lines.select("host", "path", "copy"), order).filter(
+        ~F.col("copy").eqNullSafe(F.col("previous.copy"))).select("path", "copy")
+    paired = with_neighbours(open_lines.join(first, ["path", "copy"]).select(open_lines.columns), order)
+    gone = paired.mapInPandas(_template, "copy long, path string, gone array<int>")
+    gone = save(gone.groupBy("copy").agg(F.min_by("gone", "path").alias("gone")).filter(F.size("gone") > 0),
+                "page-template")
+    kept = lines.join(gone, "copy", "left").withColumn("gone", F.array_intersect(
+        "doubtful", F.coalesce("gone", F.array().cast("array<int>"))))
     text = F.array_join(F.filter("lines", lambda line, i: ~F.array_contains("gone", i)), "\n")
     return kept.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

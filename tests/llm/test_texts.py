@@ -107,6 +107,17 @@ def test_page_text_without_and_with_an_article(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    menu = "<div>Home of all news</div><div>Contact</div>"
+    first, second = (f"<body>{menu}<div>{story} story</div>" for story in ("First", "Second"))
+    rows = [(1, "http://h/a/1", first, "x", 1), (2, "http://h/a/1", first, "x", 1), (3, "http://h/a/2", first, "x", 1),
+            (4, "http://h/a/3", second, "x", 1), (5, "http://h/a/4", first, "x", 1), (6, "http://g/1", first, "x", 1),
+            (7, "http://g/2", first, "x", 1)]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, PAGE)).collect()}
+    alone = "Home of all news\nContact\nFirst story"
+    assert found == dict.fromkeys((1, 2, 3, 5), "First story") | {4: "Second story", 6: alone, 7: alone}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):

@@ -37,11 +37,14 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "dd", "details"
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "th", "dd", "dt", "figcaption"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class, id or role that mark menus, notices, adverts and comments.
+#: Names in a class, id or role that mark menus, notices, adverts and comments.  Words for parts of the layout count
+#: as whole names only, and no name counts that tells what a wrapper has or lacks, such as ``has-comments``.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|sidebar|"
-    r"side|nav\w*|menu|breadcrumbs?|footer|masthead|share|sharing|social|related|recommend\w*|newsletter|subscribe|"
-    r"comments?|commentlist|replies|disqus|search|login|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?:(?:(?:site|main|page|primary|secondary|top)[_-])?"
+    r"(?:sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead)(?!\S)|"
+    r"(?!(?:has|no|with|without|hide|show)[_-])(?:\S*[_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
+    r"consent|notice|alert|popup|modal|share|sharing|social|related|recommend\w*|newsletter|subscribe|comments?|"
+    r"commentlist|replies|disqus|search|login|complementary|contentinfo)(?:$|[\s_-]))", re.I)
 
 _PIECE = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|([^<]+|<)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -51,12 +54,32 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
     """The text lines of a page that may be main text, in order.
 
     Each comes with whether differencing may delete it.  If the page marks an
-    article (``article`` or ``main``), only lines inside it are given.
+    article (``article`` or ``main``), only lines inside it are given.  An
+    article inside elements that ``MARKS`` names is the page's own if it is a
+    ``main`` or has more text than all that stands outside of them.
+    """
+    lines, around = _lines(page or "", frozenset())
+    inside = [line for line in lines if line[2]]
+    if around and not inside:
+        is_main, wrappers = around
+        own = [line for line in _lines(page, wrappers)[0] if line[2]]
+        if is_main or sum(len(line[0]) for line in own) > sum(len(line[0]) for line in lines):
+            inside = own
+    return [(text, doubtful) for text, doubtful, _ in inside or lines]
+
+
+def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[str, bool, bool]], tuple[bool, frozenset[int]] | None]:
+    """Text lines, whether each is doubtful and in an article, and what surrounds a left-out article.
+
+    Elements that start at the places ``wrappers`` are read whatever their
+    names say.  Of several left-out articles a ``main`` is chosen first, then
+    the one in the fewest marked elements.
     """
-    page = page or ""
     lines: list[tuple[str, bool, bool]] = []
     words: list[str] = []
     opened: list[str] = []
+    marks: list[int | None] = []  # where each open element starts, if it is marked
+    around = None
     skip_from = article_from = None  # depths at which a left-out element and the article were opened
     at = 0
 
@@ -91,26 +114,32 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
             if name in opened:
                 depth = len(opened) - 1 - opened[::-1].index(name)
                 if skip_from is None or depth <= skip_from:
-                    del opened[depth:]
+                    del opened[depth:], marks[depth:]
                     skip_from = None
                     if article_from is not None and depth <= article_from:
                         article_from = None
                 elif depth > skip_from:
-                    del opened[depth:]
+                    del opened[depth:], marks[depth:]
             continue
         if name == "p" and opened and opened[-1] == "p":
             opened.pop()
+            marks.pop()
         opened.append(name)
-        if skip_from is None:
-            marked = any(MARKS.search(a or b or c) for a, b, c in _NAMES.findall(piece[3]))
-            if name in LEFT_OUT or (name == "header" and article_from is None) or (
-                    marked and name not in {"article", "main", "body", "html"}):
+        marked = name not in {"article", "main", "body", "html"} and at not in wrappers and any(
+            MARKS.search(a or b or c) for a, b, c in _NAMES.findall(piece[3]))
+        marks.append(at if marked else None)
+        if skip_from is not None:
+            if name in {"article", "main"} and article_from is None and LEFT_OUT.isdisjoint(opened):
+                found = (name == "main", frozenset(place for place in marks if place is not None))
+                if around is None or (found[0], -len(found[1])) > (around[0], -len(around[1])):
+                    around = found
+        else:
+            if name in LEFT_OUT or (name == "header" and article_from is None) or marked:
                 skip_from = len(opened) - 1
             elif name in {"article", "main"} and article_from is None:
                 article_from = len(opened) - 1
     end_line()
-    inside = [(text, doubtful) for text, doubtful, within in lines if within]
-    return inside or [(text, doubtful) for text, doubtful, _ in lines]
+    return lines, around
 
 
 def shared_lines(one: list[str], other: list[str]) -> list[int]:

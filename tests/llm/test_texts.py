@@ -118,6 +118,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == dict.fromkeys((1, 2, 3, 5), "First story") | {4: "Second story", 6: alone, 7: alone}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content no-sidebar"><article><p>Story</article></div>', "Story"),
+    ('<div class="has-nav has-comments">Story<div class="main-nav">Menu</div></div>', "Story"),
+    ('<div class="share"><div id="related"><article><p>Long story</article></div>x</div><div>End</div>', "Long story"),
+    ('<div class="related"><main><p>S</main><div class="comments"><article>Nice</article></div></div><div>End</div>', "S"),
+    ('<div>The whole story</div><div class="related-posts"><article>Other</article></div>', "The whole story"),
+    ('<div>Story</div><aside><article>Another long story</article></aside><div class="top-ad">Buy</div>', "Story"),
+])
+def test_wrappers_named_after_what_they_hold(page, text):
+    assert "\n".join(line for line, _ in html_text.text_lines(page)) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):

@@ -50,7 +50,7 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -
                          lambda s: F.contains(s, F.lit(" ")))
         bare = F.filter(spots, lambda s: (F.size(spots) == 1) | (
             F.substring_index(F.btrim(s), " ", STRETCH + 1) != F.btrim(s)))
-        return F.concat(first, F.flatten(F.transform(bare, lambda s: every_chain(F.split(F.btrim(s), " ")))))
+        return F.concat(first, F.flatten(F.transform(bare, lambda s: let(F.split(F.btrim(s), " "), every_chain))))
 
     def every_chain(words: Column) -> Column:
         starts = F.when(F.size(words) > chain + 1, F.sequence(F.lit(2), F.size(words) - chain))

@@ -23,8 +23,8 @@ from sluice.llm.labelled import fold
 from sluice.llm.storage import save
 from sluice.sources.tables import table_path
 
-#: Documents the classifier is fitted on, at most; languages take turns.
-TRAINING_ROWS = 6_000
+#: Documents the classifier is fitted on, at most, and of these from one language.
+TRAINING_ROWS, FROM_ONE_LANGUAGE = 6_000, 1_000
 UNDETERMINED = "und"
 LONGEST = 3
 BUCKET_BITS = 15
@@ -103,10 +103,12 @@ def training_sample(docs: DataFrame, bound: int = TRAINING_ROWS) -> DataFrame:
 
     Languages take turns in hash order of the ids, so that a rare one is not
     lost beside a common one.  Of rows with the same id and language, one is used.
+    The bound for one language is low enough for Spark to rank within each
+    task before it brings the ids of a language together.
     """
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = docs.select("doc_id", "lang").distinct().withColumn("turn", F.row_number().over(turn))
-    ids = save(ids.filter(F.col("turn") <= bound).orderBy("turn", "lang").limit(bound), "language-ids")
+    ids = save(ids.filter(F.col("turn") <= FROM_ONE_LANGUAGE).orderBy("turn", "lang").limit(bound), "language-ids")
     # The broadcast side has at most `bound` narrow rows.
     found = docs.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"])
     return found.groupBy("turn", "lang").agg(F.min("text").alias("text"))

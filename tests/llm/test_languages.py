@@ -77,3 +77,13 @@ def test_temperature_restores_stretched_scores():
     scores = rng.normal(size=(20_000, 3)) * 2
     label = np.array([rng.choice(3, p=languages._shares(s)) for s in scores])
     assert languages.fit_temperature(scores * 5, label) == pytest.approx(5, rel=0.15)
+
+
+def test_sample_is_bounded_and_ranked_before_the_shuffle(spark, capsys, monkeypatch):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'text' AS text", "if(id % 100 = 0, 'rare', 'common') AS lang")
+    plans = []
+    monkeypatch.setattr(languages, "save", lambda df, purpose: plans.append(df) or df)
+    chosen = languages.training_sample(docs, 700).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in chosen} == {"rare": 50, "common": 650}
+    plans[0].explain()
+    assert capsys.readouterr().out.count("WindowGroupLimit") == 2

@@ -18,6 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -54,7 +55,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.spaced[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True
         self.forget()
@@ -94,6 +94,12 @@ class Encoder:
         return [first.tobytes() + b"".join(map(self.known.__getitem__, parts[1:])) for first, parts in zip(starts, cut)]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker, which outlives a task with the words it knows."""
+    return Encoder(tokenizer_json)
+
+
 def _slices(texts: list[str]) -> Iterator[list[str]]:
     some, size = [], 0
     for text in texts:
@@ -114,7 +120,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
     def framed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
 
-        encoder, packer = Encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
+        encoder, packer = shared_encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
         end, table, row, offset = struct.pack("<I", end_id), [], [], 0
         size = 0
         for batch in batches:

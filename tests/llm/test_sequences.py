@@ -23,9 +23,8 @@ def test_encoder_equals_the_tokenizer(model):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(model)
-    plain.encode_special_tokens = True
     encoder, rng = token_files.Encoder(model), random.Random(6)
-    texts = ["".join(rng.choices(["a", "b", " ", "\n", "'s", "é", "　", "7", "!", "\t", "word"], k=rng.randint(0, 30)))
+    texts = ["".join(rng.choices(["a", "b", " ", "\n", "'s", "é", "　", "7", "!", "\t", "word", "<|endoftext|>"], k=rng.randint(0, 30)))
              for _ in range(500)] + ["<|endoftext|> x"]
     expected = [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
     assert encoder.encode(texts) == expected

@@ -101,18 +101,21 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
                     F.lit(end.own.n if end else 0).alias("n"))
     before = placed.select("doc_id", F.coalesce("previous", wrap).alias("before"))
 
-    signed = docs.withColumn("found", signatures(F.col("text")))
-    rows = signed.join(before.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id")).drop("id")
+    # Signatures are taken after the texts have moved, which costs less than moving both.
+    rows = docs.join(before.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id")).drop("id")
     given = rows.select(F.col("before.doc_id").alias("id"), F.struct(
-        F.substring("text", F.lit(1), F.expr("before.n div 2").cast("int")).alias("head"), "found").alias("next"))
+        F.substring("text", F.lit(1), F.expr("before.n div 2").cast("int")).alias("head"),
+        signatures(F.col("text")).alias("found")).alias("next"))
     given = given.groupBy("id").agg(F.max("next").alias("next"))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next.head", F.lit(1), half))
     both = rows.join(given, F.expr("doc_id <=> id")).select(
-        "doc_id", n.cast("long").alias("n_chars"), "found", F.col("next.found").alias("next_found"),
+        "doc_id", "text", n.cast("long").alias("n_chars"), F.col("next.found").alias("next_found"),
         F.explode(F.array(edited)).alias("edited"))
-    both = both.select("*", F.explode(F.array(signatures(F.col("edited")))).alias("edited_found"))
+    # Generators keep the optimizer from computing signatures once for each use.
+    pair = F.struct(signatures(F.col("text")).alias("found"), signatures(F.col("edited")).alias("edited_found"))
+    both = both.select("doc_id", "n_chars", "next_found", "edited", F.inline(F.array(pair)))
     return both.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("found")).alias("fingerprint"),
         as_text(F.col("edited_found")).alias("edited_fingerprint"),

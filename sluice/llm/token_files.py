@@ -36,7 +36,7 @@ ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "u1"), ("offset", "<u8"), ("size"
                   ("crc", "<u4")])
 #: Bytes of compressed frames that are handed to Spark as one row.
 ROW_BYTES = 4 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 #: Texts are cut into words so many characters at a time, or one long text alone.
 AT_ONCE = 1_000_000
 

@@ -24,6 +24,9 @@ REQUIRED_FIELDS = (
     ("user.screen_name", "screen_name"),
 )
 
+#: Numbers that say the same as a required text id.
+NUMERIC_TWINS = {"id_str": "id", "user.id_str": "user.id"}
+
 MALFORMED = "malformed_json"
 BAD_FIELD_PREFIX = "bad_field:"
 
@@ -49,6 +52,16 @@ def json_string(variant: Column, path: str) -> Column:
                   F.try_variant_get(variant, json_path, "string"))
 
 
+def digits(variant: Column, path: str) -> Column:
+    """The number at ``path`` as written, or null unless it is 1 to 19 digits and nothing else.
+
+    Numbers beyond 64 bits are decimals in a variant; shorter decimals had a fraction.
+    """
+    sub = F.try_variant_get(variant, "$." + path, "variant")
+    text = F.try_variant_get(variant, "$." + path, "string")
+    return F.when(F.schema_of_variant(sub).isin("BIGINT", "DECIMAL(19,0)") & text.rlike("^[0-9]{1,19}$"), text)
+
+
 def reject_reason(object_ok: Column, fields: list[Column]) -> Column:
     """``malformed_json`` or ``bad_field:<first failing path>``; null if accepted."""
     expr = F.when(~object_ok, F.lit(MALFORMED))

@@ -52,29 +52,35 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
                  F.min("pull_time").alias("arrival")))
 
 
-def extract_fields(df: DataFrame, data: str = "data", extra: dict[str, str] | None = None) -> DataFrame:
+def extract_fields(df: DataFrame, data: str = "data", extra: dict[str, str] | None = None,
+                   twins: dict[str, str] | None = None) -> DataFrame:
     """Add ``parsed`` and the four required fields (null unless JSON strings).
 
     The payload is parsed once and the fields are read once: both steps sit
     inside generators, which stop the optimizer from copying the parse or
     the lookups into every predicate pushed down from later filters.
     ``extra`` maps more output names to JSON paths read the same way.
+    ``twins`` maps paths to those of numbers that stand in for missing strings.
     """
-    extra = extra or {}
+    extra, twins = extra or {}, twins or {}
     names = [name for _, name in tf.REQUIRED_FIELDS] + list(extra)
     with_variant = df.select("*", F.explode(F.array(tf.parse_payload(F.col(data)))).alias("_v"))
     v = F.col("_v")
     ok = tf.is_object(F.col(data), v)
+
+    def value(path: str) -> Column:
+        found = tf.json_string(v, path)
+        return F.coalesce(found, tf.digits(v, twins[path])) if path in twins else found
+
     record = F.struct(ok.alias("parsed"),
-                      *[F.when(ok, tf.json_string(v, path)).alias(name)
-                        for path, name in tf.REQUIRED_FIELDS],
+                      *[F.when(ok, value(path)).alias(name) for path, name in tf.REQUIRED_FIELDS],
                       *[F.when(ok, tf.json_string(v, path)).alias(name) for name, path in extra.items()])
     return with_variant.select(*[F.col(c) for c in df.columns],
                                F.inline(F.array(record))).select(*df.columns, "parsed", *names)
 
 
 def route_messages(first: DataFrame, phrase: str = tf.JOB_PHRASE,
-                   extra: dict[str, str] | None = None) -> DataFrame:
+                   extra: dict[str, str] | None = None, twins: dict[str, str] | None = None) -> DataFrame:
     """Route distinct messages.
 
     Input: ``message_id, publish_time, data`` (plus any other columns, kept).
@@ -83,9 +89,9 @@ def route_messages(first: DataFrame, phrase: str = tf.JOB_PHRASE,
     to the millisecond for every row, and ``raw`` is the payload unchanged.
     Tweet fields are null on rejected rows, ``reject_reason`` on accepted ones.
     ``extra`` adds more string fields (output name to JSON path) from the
-    same parse.
+    same parse; for ``twins`` see :func:`extract_fields`.
     """
-    fields = extract_fields(first, extra=extra)
+    fields = extract_fields(first, extra=extra, twins=twins)
     names = [name for _, name in tf.REQUIRED_FIELDS]
     reason = tf.reject_reason(F.col("parsed"), [F.col(n) for n in names])
     route = (F.when(reason.isNotNull(), F.lit(REJECTED))

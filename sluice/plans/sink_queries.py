@@ -6,28 +6,19 @@ the session's shared folder, so runs never see each other's tables.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import routing
 from sluice.plans import tweet_queries
-from sluice.session import ensure_checkpoint_dir, run_dir
+from sluice.session import ensure_checkpoint_dir
 from sluice.sinks import tables
 from sluice.sources.tables import read_table
 
 
-def new_database(spark: SparkSession, prefix: str) -> str:
-    """Create a database with its own location under the shared folder."""
-    name = f"{prefix}_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{run_dir(spark, name)}'")
-    return name
-
-
 def routed_table_append(spark: SparkSession, base_dir: str,
                         table: str = "classified_tweets") -> DataFrame:
     """Create the classified table on first append, append the batch twice, read it back."""
-    db = new_database(spark, "routing")
+    db = tables.new_database(spark, "routing")
     target = f"{db}.{table}"
     # Written once to the shared checkpoint folder: both appends read it.
     ensure_checkpoint_dir(spark)
@@ -49,7 +40,7 @@ def window_count_fields() -> dict[str, tables.FieldSpec]:
 
 def windowed_counts_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write per-window route counts through a field map into a new table."""
-    db = new_database(spark, "counts")
+    db = tables.new_database(spark, "counts")
     target = f"{db}.tweet_window_counts"
     rows = tables.project_fields(tweet_queries.tweet_window_counts(spark, base_dir), window_count_fields())
     tables.guarded_append(rows, target)
@@ -127,7 +118,7 @@ def schema_guarded_append(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, cols in declared.items():
         db_name, _, table_name = name.rpartition(".")
         if db_name.lower() not in databases:
-            databases[db_name.lower()] = new_database(spark, db_name or "default")
+            databases[db_name.lower()] = tables.new_database(spark, db_name or "default")
         db = databases[db_name.lower()]
         target = f"{db}.`{table_name}`"
         tables.create_table(spark, target, cols)

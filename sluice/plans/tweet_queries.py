@@ -15,7 +15,8 @@ from sluice.functions import times, tokens
 from sluice.functions.tweet_fields import JOB_PHRASE
 from sluice.operators import activity, counting, routing, sketches, windows
 from sluice.plans import router
-from sluice.session import ensure_checkpoint_dir, run_dir
+from sluice.session import ensure_checkpoint_dir
+from sluice.sinks.tables import new_database
 from sluice.sources.tables import read_table
 
 
@@ -43,8 +44,8 @@ def accepted_archive(spark: SparkSession, base_dir: str, fields: list[str] | Non
 # -- routing -----------------------------------------------------------------
 
 def tweet_router_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Route the whole archive as one batch into a fresh store; return its rows."""
-    return router.backfill(messages(spark, base_dir), run_dir(spark, "router-backfill"))
+    """Route the whole archive as one batch into new tables; return their rows."""
+    return router.backfill(messages(spark, base_dir), router.table_names(new_database(spark, "backfill")))
 
 
 def tweet_fields(spark: SparkSession, base_dir: str) -> DataFrame:

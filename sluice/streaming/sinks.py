@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,18 +47,10 @@ def start_table_append(df: DataFrame, table: str, checkpoint: str,
     return writer.toTable(table)
 
 
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a retried batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def start_updates(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Write every firing of a stateful stream to ``path/batch_id=<n>``."""
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(_write_batch(path))
-              .option("checkpointLocation", checkpoint))
+def start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None, name: str | None = None, output_mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch and its number to ``write``, which must bear repetition."""
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
@@ -64,6 +58,16 @@ def start_updates(df: DataFrame, path: str, checkpoint: str, output_mode: str =
     return writer.start()
 
 
+def start_updates(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Write every firing of a stateful stream to ``path/batch_id=<n>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting the batch's own folder makes a retried batch idempotent.
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return start_batches(df, write, checkpoint, trigger, name, output_mode)
+
+
 def read_firings(spark: SparkSession, path: str) -> DataFrame:
     """All firings written by :func:`start_updates`, with their ``batch_id``."""
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")

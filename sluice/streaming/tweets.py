@@ -1,6 +1,7 @@
 """Tables that follow single tweets and authors through a message stream.
 
-Both keep one small state per key and write only what a micro-batch changes,
+Copies of a message should be the same, or be left out beforehand
+(:mod:`sluice.streaming.deliveries`).  Both keep one small state per key and write only what a micro-batch changes,
 so a restart from the checkpoint continues with the same tables.
 """
 
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators import routing
-from sluice.sources import messages
 from sluice.streaming import sinks
 
 #: Where a delete notice names the tweet it withdraws.
@@ -26,7 +26,7 @@ def tweet_states(stream: DataFrame) -> DataFrame:
     withdrawn, even if it is published again or arrives after its notice.
     For :func:`sluice.streaming.sinks.start_updates`; see :func:`live_tweets`.
     """
-    distinct = messages.distinct_stream(stream.select("message_id", "publish_time", "data"))
+    distinct = stream.select("message_id", "publish_time", "data")
     routed = routing.route_messages(distinct, extra={"withdrawn": WITHDRAWN_PATH})
     changes = F.array(
         F.struct(F.col("tweet_id"), F.struct("publish_time", "message_id", *VERSION).alias("version")),
@@ -51,7 +51,7 @@ def first_classified_tweets(stream: DataFrame) -> DataFrame:
     The batch time leads the order, so a later batch never revises an alert.
     For :func:`sluice.streaming.sinks.start_updates`, whose firings are the alerts.
     """
-    distinct = messages.distinct_stream(stream.select("message_id", "publish_time", "pull_time", "data"))
+    distinct = stream.select("message_id", "publish_time", "pull_time", "data")
     found = (routing.route_messages(distinct).filter(F.col("route") == routing.CLASSIFIED)
              .withColumn("noted", F.current_timestamp()))
     first = F.min(F.struct("noted", "pull_time", "publish_time", "message_id", "tweet_id", "tweet_txt", "screen_name",

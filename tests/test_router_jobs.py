@@ -1,47 +1,79 @@
-"""The router as a batch backfill and as a stream: equality, restart, guards."""
+"""The router's tables filled by batches and streams: equality, restarts, guards, replays."""
 
 from __future__ import annotations
 
+import collections
+import json
+import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from sluice.functions import tweet_fields
 from sluice.plans import router, tweet_queries
 from sluice.session import run_dir
+from sluice.sinks import tables
 from sluice.sinks.tables import SchemaMismatch
 from sluice.sources import messages
+from sluice.streaming import deliveries, sinks
 from sluice.streaming import router as stream_router
-from sluice.streaming import sinks
 from tests import helpers
 
+ONCE = {"availableNow": True}
+
 
 @pytest.fixture(scope="module")
 def expected(sf001):
     return helpers.routed_by_brute_force(sf001)
 
 
-def test_backfill_rerun_adds_nothing(spark, sf001, expected):
-    store = run_dir(spark, "backfill-twice")
-    msgs = tweet_queries.messages(spark, sf001)
-    router.backfill(msgs, store)
-    again = router.backfill(msgs, store)
-    assert helpers.bag(again.collect()) == expected
-    views = router.tables(spark, store)
-    routes = {r: df.count() for r, df in views.items()}
-    counts = {}
-    for key in expected:
-        counts[key[1]] = counts.get(key[1], 0) + 1
-    assert routes == counts
-    assert views["classified"].columns == ["tweet_id", "tweet_txt", "timestamp", "user_id", "screen_name"]
-    assert views["rejected"].columns == ["message_id", "raw", "timestamp", "reject_reason"]
-
-
-def test_store_with_other_schema_is_refused(spark, sf001):
-    store = run_dir(spark, "bad-store") + "/store"
-    spark.createDataFrame([(1, "x")], "message_id long, other string").write.parquet(store)
+@pytest.fixture()
+def names(spark):
+    return router.table_names(tables.new_database(spark, "routertest"))
+
+
+def rows(spark, names):
+    return helpers.bag(router.routed_rows(spark, names).collect())
+
+
+def test_backfill_rerun_adds_nothing(spark, sf001, expected, names):
+    archive = tweet_queries.messages(spark, sf001)
+    router.backfill(archive.filter("message_id % 2 = 0"), names)
+    router.backfill(archive, names)
+    assert helpers.bag(router.backfill(archive, names).collect()) == expected
+    for route, table in names.items():
+        assert spark.table(table).columns == router.table_columns(route)
+        assert spark.table(table).count() == sum(n for key, n in expected.items() if key[1] == route)
+    rejects = tweet_queries.tweet_rejects(spark, sf001)
+    assert helpers.bag(spark.table(names["rejected"]).collect()) == helpers.bag(rejects.collect())
+
+
+def test_existing_tables_receive_rows(spark, sf001, names):
+    """Tables with rows of their own, made without this library."""
+    spark.sql(f"CREATE TABLE {names['general']} (TWEET_ID string, tweet_txt string, timestamp timestamp, "
+              "user_id string, screen_name string) USING parquet")
+    spark.sql(f"INSERT INTO {names['general']} VALUES ('0', 'was here', timestamp '2020-01-01 00:00:00', 'u', 's')")
+    found = router.backfill(tweet_queries.messages(spark, sf001), names)
+    general = tweet_queries.general_tweets(spark, sf001).count()
+    assert spark.table(names["general"]).count() == general + 1
+    assert found.filter("message_id IS NULL").select("tweet_txt").collect() == [("was here",)]
+
+
+@pytest.mark.parametrize("columns", ["(a int) USING parquet", "({}) USING csv", "({}) USING parquet PARTITIONED BY (user_id)"])
+def test_unfit_tables_are_refused_before_any_write(spark, sf001, names, columns):
+    tweet = "tweet_id string, tweet_txt string, timestamp timestamp, screen_name string, user_id string"
+    if "PARTITIONED" not in columns:
+        tweet = "tweet_id string, tweet_txt string, timestamp timestamp, user_id string, screen_name string"
+    spark.sql(f"CREATE TABLE {names['rejected'].replace('rejected', 'other')} {columns.format(tweet)}")
+    names["general"] = names["general"].replace("general", "other")
+    archive = tweet_queries.messages(spark, sf001)
+    with pytest.raises(SchemaMismatch):
+        router.backfill(archive, names)
     with pytest.raises(SchemaMismatch):
-        router.backfill(tweet_queries.messages(spark, sf001), store)
-    assert spark.read.parquet(store).columns == ["message_id", "other"]
+        stream_router.start(spark, "/nowhere", names, "/nowhere")
+    assert not spark.catalog.tableExists(names["classified"])
+    assert spark.table(names["general"]).count() == 0
 
 
 @pytest.fixture()
@@ -52,9 +84,8 @@ def topic(spark, sf001):
     return folder
 
 
-def test_stop_mid_stream_and_resume(spark, sf001, topic, expected):
-    work = run_dir(spark, "router-mid-stop")
-    args = (spark, topic, f"{work}/store", f"{work}/checkpoint", 1)
+def test_stop_mid_stream_and_resume(spark, topic, expected, names):
+    args = (spark, topic, names, run_dir(spark, "router-mid-stop") + "/checkpoint", 1)
     query = stream_router.start(*args)
     deadline = time.time() + 120
     while time.time() < deadline:
@@ -64,45 +95,107 @@ def test_stop_mid_stream_and_resume(spark, sf001, topic, expected):
         time.sleep(0.05)
     query.stop()
     sinks.run_to_end(stream_router.start(*args))
-    assert helpers.bag(router.read_store(spark, f"{work}/store").collect()) == expected
-    rejected = router.tables(spark, f"{work}/store")["rejected"]
-    assert helpers.bag(rejected.collect()) == helpers.bag(tweet_queries.tweet_rejects(spark, sf001).collect())
-
+    assert rows(spark, names) == expected
 
-def test_stream_routing_before_dedup_gives_same_rows(spark, topic, expected):
-    work = run_dir(spark, "router-route-first")
-    sinks.run_to_end(stream_router.start(spark, topic, f"{work}/store", f"{work}/checkpoint", route_first=True))
-    assert helpers.bag(router.read_store(spark, f"{work}/store").collect()) == expected
 
-
-def test_named_tables_show_later_rows_and_guard_their_columns(spark, sf001):
+def test_batch_and_stream_share_tables(spark, sf001, topic, expected, names):
+    """Half of the archive is loaded first, then a stream that has it all, then all again."""
     archive = tweet_queries.messages(spark, sf001)
-    store = run_dir(spark, "named") + "/store"
-    router.backfill(archive.filter("message_id % 2 = 0"), store)
-    names = {route: f"named_tables.{route}" for route in ("classified", "general", "rejected")}
-    router.create_tables(spark, store, names)
-    router.backfill(archive, store)
-    spark.catalog.refreshByPath(store)
-    router.create_tables(spark, store, names)
-    for route, df in router.tables(spark, store).items():
-        assert spark.table(names[route]).columns == df.columns
-        assert helpers.bag(spark.table(names[route]).collect()) == helpers.bag(df.collect())
-    spark.sql("CREATE TABLE named_tables.other (a int) USING parquet")
-    with pytest.raises(SchemaMismatch):
-        router.create_tables(spark, store, {"general": "named_tables.other"})
-
-
-def test_a_store_has_one_kind_of_writer(spark, sf001, tmp_path):
-    archive = messages.read_archive(spark, f"{sf001}/tweet_messages.parquet")
-    archive.limit(20).write.parquet(f"{tmp_path}/topic")
-    batch, stream = f"{tmp_path}/batch", f"{tmp_path}/stream"
-    once = {"availableNow": True}
-    rows = router.backfill(archive.limit(20), batch).count()
-    with pytest.raises(router.StoreConflict):
-        stream_router.start(spark, f"{tmp_path}/topic", batch, f"{tmp_path}/c1", trigger=once)
-    assert router.read_store(spark, batch).count() == rows
-    stream_router.start(spark, f"{tmp_path}/topic", stream, f"{tmp_path}/c2", trigger=once).awaitTermination()
-    streamed = router.read_store(spark, stream).count()
-    with pytest.raises(router.StoreConflict):
-        router.backfill(archive, stream)
-    assert router.read_store(spark, stream).count() == streamed > 0
+    router.backfill(archive.filter("message_id % 2 = 0"), names)
+    counted = []
+    stream_router.start(spark, topic, names, run_dir(spark, "shared") + "/c", trigger=ONCE,
+                        report=lambda batch_id, counters: counted.append(counters)).awaitTermination()
+    assert rows(spark, names) == expected
+    assert helpers.bag(router.backfill(archive, names).collect()) == expected
+    total = sum((collections.Counter(c) for c in counted), collections.Counter())
+    assert total.pop("deliveries") == archive.count()
+    assert sum(total.values()) == sum(n for key, n in expected.items() if key[0] % 2)
+
+
+def test_unfinished_batch_is_not_stored_twice(spark, topic, expected, names, monkeypatch):
+    """A run dies between two tables; the next one completes the batch."""
+    checkpoint, location, written = run_dir(spark, "half-batch") + "/c", tables.location, []
+
+    def failing(spark, table):
+        if table == names["rejected"] and any(written):
+            raise OSError("made-up failure")
+        written.append(spark.table(names["classified"]).count())
+        return location(spark, table)
+
+    monkeypatch.setattr(tables, "location", failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        stream_router.start(spark, topic, names, checkpoint, trigger=ONCE).awaitTermination()
+    monkeypatch.undo()
+    assert spark.table(names["classified"]).count() > 0 == spark.table(names["rejected"]).count()
+    stream_router.start(spark, topic, names, checkpoint, trigger=ONCE).awaitTermination()
+    assert rows(spark, names) == expected
+
+
+def test_first_delivery_wins_in_a_stream_of_many_tasks(spark, odd, names):
+    """Copies of a message that differ lie in different files and tasks of one micro-batch."""
+    archive, work = tweet_queries.messages(spark, odd), run_dir(spark, "many-tasks")
+    archive.repartition(12, F.col("pull_time")).write.parquet(f"{work}/topic")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small tasks apart
+    try:
+        stream_router.start(spark, f"{work}/topic", names, f"{work}/c", trigger=ONCE).awaitTermination()
+        topic = messages.read_stream(spark, f"{work}/topic", files_per_batch=12)
+        deliveries.start(topic, f"{work}/first", f"{work}/c2", trigger=ONCE).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert rows(spark, names) == helpers.routed_by_brute_force(odd)
+    first = {r.message_id: r for r in messages.read_archive(spark, f"{work}/first").collect()}
+    given = helpers.first_deliveries([r.asDict() for r in archive.collect()])
+    assert {k: (r.publish_time, r.data) for k, r in first.items()} == {
+        k: (r["publish_time"], r["data"]) for k, r in given.items()}
+
+
+def repaired(data):
+    """A rejected payload's route after its numeric ids stand in, by brute force."""
+    obj = helpers.strict_object(data)
+    if obj is not None:
+        for holder, twin in ((obj, "id"), (obj.get("user"), "id")):
+            if isinstance(holder, dict) and not isinstance(holder.get("id_str"), str):
+                number = holder.get(twin)
+                if type(number) is int and re.fullmatch(r"\d{1,19}", str(number)):
+                    holder["id_str"] = str(number)
+    return helpers.route_payload(json.dumps(obj) if obj is not None else None)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_replay_moves_what_the_repair_recovers(spark, request, folder, names):
+    before = router.backfill(tweet_queries.messages(spark, request.getfixturevalue(folder)), names).collect()
+    raw = {r.message_id: r.raw for r in spark.table(names["rejected"]).collect()}
+    got = {r.message_id: r for r in router.replay_rejects(spark, names).collect()}
+    want = {i: repaired(data) for i, data in raw.items()}
+    assert {i: (r.route, [r.tweet_id, r.tweet_txt, r.user_id, r.screen_name], r.reject_reason)
+            for i, r in got.items()} == want
+    recovered = {i for i, (route, _, _) in want.items() if route != "rejected"}
+    assert 0 < len(recovered) < len(want)
+    after = router.routed_rows(spark, names).collect()
+    assert sorted(r.message_id for r in after) == sorted(r.message_id for r in before)
+    assert {r.message_id for r in after if r.route == "rejected"} == want.keys() - recovered
+    assert spark.table(names["rejected"]).count() == len(want) - len(recovered)
+    router.replay_rejects(spark, names)
+    assert helpers.bag(router.routed_rows(spark, names).collect()) == helpers.bag(after)
+
+
+def test_numbers_that_stand_in_for_ids(spark):
+    """Payloads made up for the test."""
+    given = ["7", "9999999999999999999", "0", "12345678901234567890", "-5", "1.0", "1e3", "true", '"8"', "null", "[1]"]
+    df = spark.createDataFrame([(i, f'{{"id": {x}}}') for i, x in enumerate(given)], "i int, data string")
+    found = df.select("i", tweet_fields.digits(tweet_fields.parse_payload(F.col("data")), "id").alias("n")).collect()
+    assert [r.n for r in sorted(found)] == [*given[:3], *[None] * 8]
+
+
+def test_load_report(spark, sf001, names):
+    archive = tweet_queries.messages(spark, sf001)
+    for label, part in (("1", "message_id % 3 = 0"), ("2", "message_id % 3 < 2"), ("3", "message_id % 3 < 2")):
+        router.backfill(archive.filter(part), names, label=label)
+    report = router.load_report(spark, names).collect()
+    routed = tweet_queries.routed_archive(spark, sf001, ["timestamp"]).filter("message_id % 3 < 2").collect()
+    want = collections.Counter(("1" if r.message_id % 3 == 0 else "2", helpers.norm(r.timestamp).date(), r.route)
+                               for r in routed)
+    assert {(r.load, r.publish_date, r.route): r.added for r in report} == want
+    for r in report:
+        assert r.total == sum(want[label, r.publish_date, r.route] for label in "12" if label <= r.load)

@@ -13,7 +13,7 @@ from sluice.sources import schemas
 
 @pytest.fixture()
 def db(spark):
-    return sink_queries.new_database(spark, "sinktest")
+    return tables.new_database(spark, "sinktest")
 
 
 def _rows(spark):

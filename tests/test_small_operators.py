@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions import times
 from sluice.operators import counting
-from sluice.plans import sink_queries
 from sluice.session import run_dir
+from sluice.sinks import tables
 from sluice.sinks.tables import SchemaMismatch
 from sluice.sources import text
 from sluice.streaming import sinks
@@ -41,7 +41,7 @@ def test_text_stream_counts_words(spark):
 
 
 def test_streaming_table_append_and_guard(spark):
-    db = sink_queries.new_database(spark, "streamtable")
+    db = tables.new_database(spark, "streamtable")
     folder = run_dir(spark, "table-stream")
     spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string").write.parquet(f"{folder}/in")
     stream = spark.readStream.schema("id long, v string").parquet(f"{folder}/in")

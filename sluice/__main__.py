@@ -4,12 +4,16 @@
     python -m sluice filtered-count (--text <glob> | --lines <parquet>) [--pattern P]
                                     [--expected <parquet> [--report <folder>]]
     python -m sluice windowed-count (--text <glob> | --lines <parquet>) --output <folder> [--shards N]
-    python -m sluice route --messages <parquet> --store <folder>
-    python -m sluice route-stream --topic <folder> --store <folder> --checkpoint <folder>
+    python -m sluice route --messages <parquet> --database D [--folder <folder>]
+    python -m sluice route-stream (--topic <folder> | --brokers <host:port,...> --topics <name,...>)
+                                  --database D [--folder <folder>] --checkpoint <folder> [--once]
+    python -m sluice replay-rejects --database D
     python -m sluice query <name> --tables <folder> [--limit N]
 
 ``--text`` reads plain text files; ``--lines`` a table with ``file_id, line_no, line``.
-Paths may be on any file system Spark can read.  ``query`` runs one of the
+Paths may be on any file system Spark can read.  The routing commands fill the tables
+``classified_tweets``, ``general_tweets`` and ``rejected_tweets`` of a database and create
+them if missing, in ``--folder`` if given.  Broker topics need Spark's Kafka package.  ``query`` runs one of the
 named queries over a folder holding ``<table>.parquet`` files.
 """
 
@@ -49,6 +53,24 @@ def _read_lines(spark, args: argparse.Namespace):
     return spark.read.schema(schemas.TEXT_LINES).parquet(args.lines), ["file_id", "line_no"]
 
 
+def _add_tables(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--database", required=True, help="database of the router's tables")
+    command.add_argument("--folder", default=None, help="where to keep tables that are created")
+
+
+def _topic(spark, args: argparse.Namespace):
+    """The chosen message stream, and the columns that identify a message."""
+    from sluice.sources import messages
+
+    if args.topic:
+        return messages.read_stream(spark, args.topic), messages.MESSAGE_KEY
+    if not args.topics:
+        raise SystemExit("--brokers needs --topics")
+    records = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", args.brokers)
+               .option("subscribe", args.topics).option("startingOffsets", "earliest").load())
+    return messages.from_kafka(records), messages.RECORD_KEY
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse arguments and run the chosen command."""
     parser = argparse.ArgumentParser(prog="python -m sluice", description=__doc__,
@@ -69,11 +91,17 @@ def main(argv: list[str] | None = None) -> int:
     wn.add_argument("--shards", type=int, default=None)
     rt = sub.add_parser("route")
     rt.add_argument("--messages", required=True)
-    rt.add_argument("--store", required=True)
+    _add_tables(rt)
     rs = sub.add_parser("route-stream")
-    rs.add_argument("--topic", required=True)
-    rs.add_argument("--store", required=True)
+    source = rs.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="folder where messages land as Parquet files")
+    source.add_argument("--brokers", help="Kafka servers")
+    rs.add_argument("--topics", help="Kafka topics to read")
+    _add_tables(rs)
     rs.add_argument("--checkpoint", required=True)
+    rs.add_argument("--once", action="store_true", help="stop when everything available is routed")
+    rr = sub.add_parser("replay-rejects")
+    rr.add_argument("--database", required=True)
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
@@ -110,12 +138,19 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.windowed_count_job(lines, args.output, key, num_shards=args.shards)
         print(f"window-word rows: {out.count()}")
     elif args.command == "route":
-        routed = router.backfill(messages.read_archive(spark, args.messages), args.store)
+        names = router.table_names(args.database)
+        routed = router.backfill(messages.read_archive(spark, args.messages), names, args.folder)
         routed.groupBy("route").count().show()
     elif args.command == "route-stream":
         from sluice.streaming import router as stream_router
 
-        stream_router.start(spark, args.topic, args.store, args.checkpoint).awaitTermination()
+        stream, key = _topic(spark, args)
+        stream_router.start(spark, stream, router.table_names(args.database), args.checkpoint, key=key,
+                            folder=args.folder, trigger={"availableNow": True} if args.once else None,
+                            report=lambda batch_id, counters: print(f"batch {batch_id}: {counters}", flush=True),
+                            ).awaitTermination()
+    elif args.command == "replay-rejects":
+        router.replay_rejects(spark, router.table_names(args.database)).groupBy("route").count().show()
     elif args.command == "query":
         find_query(args.name)(spark, args.tables).show(args.limit, truncate=80)
     return 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sluice.__main__ import find_query, main
-from sluice.plans import text_queries
+from sluice.plans import text_queries, tweet_queries
 from sluice.session import run_dir
 
 
@@ -30,3 +30,22 @@ def test_counts_over_text_files(spark, capsys):
     assert "words: 2  blank lines: 1" in capsys.readouterr().out
     assert main(["windowed-count", "--text", f"{work}/files", "--output", f"{work}/windows"]) == 0
     assert "window-word rows:" in capsys.readouterr().out
+
+
+def test_routing_commands_share_tables(spark, sf001, capsys):
+    work = run_dir(spark, "cli-route")
+    archive = spark.read.parquet(f"{sf001}/tweet_messages.parquet")
+    archive.write.parquet(f"{work}/topic")
+    database = ["--database", "cli_posts"]
+    assert main(["route-stream", "--topic", f"{work}/topic", *database, "--folder", f"{work}/tables", "--checkpoint",
+                 f"{work}/checkpoint", "--once"]) == 0
+    assert f"'deliveries': {archive.count()}" in capsys.readouterr().out
+    rows = spark.table("cli_posts.general_tweets").count()
+    assert rows == tweet_queries.general_tweets(spark, sf001).count()
+    assert main(["route", "--messages", f"{sf001}/tweet_messages.parquet", *database]) == 0
+    assert spark.table("cli_posts.general_tweets").count() == rows
+    spark.sql("DROP TABLE cli_posts.general_tweets")
+    assert main(["route", "--messages", f"{sf001}/tweet_messages.parquet", *database, "--folder", f"{work}/tables"]) == 0
+    assert spark.table("cli_posts.general_tweets").count() == rows
+    assert main(["replay-rejects", *database]) == 0
+    assert spark.table("cli_posts.general_tweets").count() > rows

@@ -113,13 +113,13 @@ def test_batch_and_stream_share_tables(spark, sf001, topic, expected, names):
 
 
 def test_unfinished_batch_is_not_stored_twice(spark, topic, expected, names, monkeypatch):
-    """A run dies between two tables; the next one completes the batch."""
-    checkpoint, location, written = run_dir(spark, "half-batch") + "/c", tables.location, []
+    """A run dies before it has written all tables; the next one completes the batch."""
+    checkpoint, location, asked = run_dir(spark, "half-batch") + "/c", tables.location, []
 
     def failing(spark, table):
-        if table == names["rejected"] and any(written):
+        asked.append(table)
+        if table == names["rejected"] and asked.count(table) == 2:  # asked once to read and once to write
             raise OSError("made-up failure")
-        written.append(spark.table(names["classified"]).count())
         return location(spark, table)
 
     monkeypatch.setattr(tables, "location", failing)

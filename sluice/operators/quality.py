@@ -13,15 +13,16 @@ class ResultMismatch(AssertionError):
 def multiset_diff(left: DataFrame, right: DataFrame, left_side: str, right_side: str) -> DataFrame:
     """Rows of one side beyond their copies on the other, tagged with ``side``.
 
-    One output row per surplus copy; nulls compare equal.  Both differences
-    are distributed set operations, so neither side passes through the
-    driver.  An empty result means the two are equal as multisets.
+    One output row per surplus copy; nulls compare equal.  Copies count +1 on
+    one side and -1 on the other and are summed per distinct row, so each side
+    is computed once and both meet in one shuffle.  An empty result means the
+    two are equal as multisets.
     """
     cols = left.columns
-    right = right.select(*cols)
-    only_left = left.exceptAll(right).select(F.lit(left_side).alias("side"), *cols)
-    only_right = right.exceptAll(left).select(F.lit(right_side).alias("side"), *cols)
-    return only_left.unionByName(only_right)
+    signed = left.withColumn("_copies", F.lit(1)).unionAll(right.select(*cols, F.lit(-1)))
+    surplus = signed.groupBy(*cols).agg(F.sum("_copies").alias("_copies")).filter("_copies <> 0")
+    return (surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_copies"))))
+            .select(F.when(F.col("_copies") > 0, left_side).otherwise(right_side).alias("side"), *cols))
 
 
 def expected_diff(result: DataFrame, expected: DataFrame) -> DataFrame:

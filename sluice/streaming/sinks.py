@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.sinks import tables
+from sluice.sinks import files, tables
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
@@ -59,15 +59,53 @@ def start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkp
 
 
 def start_updates(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Write every firing of a stateful stream to ``path/batch_id=<n>``."""
+                  trigger: dict | None = None, name: str | None = None, keys: list[str] | None = None,
+                  merge_every: int = 50) -> StreamingQuery:
+    """Write every firing of a stateful stream to ``path/batch_id=<n>``.
+
+    With ``keys`` only the last row of each key matters: every ``merge_every``
+    micro-batches the firings so far become one, and the merged folders go once
+    the next micro-batch proves the merge complete.  Disk use then follows the
+    number of keys.  Folders that an earlier run left are merged too, but stay.
+    """
+    written: list[int] = []  # firings of this run, of which the first may be a merged one
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if keys and len(written) > 1 and written[-1] % merge_every == 0:
+            for old in written[:-1]:
+                _remove_own(spark, f"{path}/batch_id={old}")
+            del written[:-1]
+        if keys and batch_id and batch_id % merge_every == 0:
+            earlier = read_firings(spark, path).filter(F.col("batch_id") < batch_id)
+            values = [c for c in batch.columns if c not in keys]
+            both = earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+            batch = latest_values(both, keys, values).select(*batch.columns)
         # Overwriting the batch's own folder makes a retried batch idempotent.
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        written.append(batch_id)
 
     return start_batches(df, write, checkpoint, trigger, name, output_mode)
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def start_window_files(df: DataFrame, dest: str, checkpoint: str, num_shards: int = 3,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Write the lines of closed windows, each window once into its own folder.
+
+    See :func:`sluice.streaming.counts.closed_window_lines` for ``df``.  A
+    micro-batch that runs again replaces its own windows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        files.write_per_window(batch, "value", dest, num_shards, mode="replace")
+
+    return start_batches(df, write, checkpoint, trigger)
+
+
 def read_firings(spark: SparkSession, path: str) -> DataFrame:
     """All firings written by :func:`start_updates`, with their ``batch_id``."""
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")

@@ -7,12 +7,13 @@ each mode must emit, follow a 20-second window with 500 ms lateness.
 from __future__ import annotations
 
 import collections
+import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.session import run_dir
-from sluice.streaming import counts, sinks
+from sluice.streaming import counters, counts, sinks
 
 BATCHES = [[1000, 19999, 20000], [20499], [20499], [5000], [20500], [21000], [6000], [60000]]
 
@@ -54,3 +55,48 @@ def test_discarding_panes_sum_to_window_totals(spark, work):
     assert {k: sum(v) for k, v in per_window.items()} == {0: 3, 20: 5, 60: 1}
     assert max(len(v) for v in per_window.values()) > 1
     assert all(c >= 1 for v in per_window.values() for c in v)
+
+
+def test_closed_windows_are_written_once_with_all_shards(spark, work):
+    """Made-up lines in four landings; the third only repeats the time of a window's end."""
+    minute = {0: "b a b", 3: "", 9: "a"}, {12: " . "}, {20: None}, {20: "late", 45: "x"}
+    seen = {}
+    for landing in minute:
+        df = spark.createDataFrame([(60 * m, line) for m, line in landing.items()], "s long, line string")
+        df.select(F.timestamp_seconds("s").alias("at"), "line").write.mode("append").parquet(f"{work}/in")
+        lines = spark.readStream.schema("at timestamp, line string").parquet(f"{work}/in")
+        sinks.run_to_end(sinks.start_window_files(counts.closed_window_lines(lines, "at"), f"{work}/out", f"{work}/cp"))
+        found = {}
+        for path in glob.glob(f"{work}/out/window_key=*/shard=*/part-*"):
+            with open(path, encoding="utf-8") as file:
+                found.setdefault(path.split("window_key=")[1][9:13], []).append(file.read())
+        assert found.items() >= seen.items()  # later landings leave written windows alone
+        seen = found
+    assert {k: sorted("".join(v).split("\n")[:-1]) for k, v in seen.items()} == {
+        "0000": ["a: 2", "b: 2"], "0010": [], "0020": ["late: 1"]}
+    assert all(len(files) == 3 for files in seen.values())
+
+
+def test_merged_firings_keep_the_last_value_of_every_key(spark, work):
+    for i in range(7):
+        spark.createDataFrame([(f"k{i % 3}",), ("all",)], "line string").coalesce(1).write.mode("append").parquet(f"{work}/in")
+    lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    count = lines.groupBy("line").agg(F.count("*").alias("count"))
+    sinks.run_to_end(sinks.start_updates(count, f"{work}/fire", f"{work}/cp", keys=["line"], merge_every=2))
+    assert len(glob.glob(f"{work}/fire/batch_id=*")) <= 3
+    last = sinks.latest_values(sinks.read_firings(spark, f"{work}/fire"), ["line"], ["count"])
+    assert {r.line: r["count"] for r in last.collect()} == {"all": 7, "k0": 3, "k1": 2, "k2": 2}
+
+
+def test_counters_are_reported_while_a_stream_runs(spark, work):
+    spark.createDataFrame([("a",), ("",), (" \t",)], "line string").repartition(3).write.parquet(f"{work}/in")
+    lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    reports = []
+    listener = counters.CounterListener(lambda *report: reports.append(report))
+    spark.streams.addListener(listener)
+    query = sinks.start_updates(counts.word_counts(counters.count_lines(lines)), f"{work}/fire", f"{work}/cp")
+    sinks.run_to_end(query)
+    assert listener.wait_for(query)
+    spark.streams.removeListener(listener)
+    assert {name for name, _, _ in reports} == {"word_count"} and len({batch for _, batch, _ in reports}) > 1
+    assert [sum(c[key] for _, _, c in reports) for key in ("lines", "emptyLines")] == [3, 2]

@@ -81,7 +81,7 @@ def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[str, bool, b
     marks: list[int | None] = []  # where each open element starts, if it is marked
     around = None
     skip_from = article_from = None  # depths at which a left-out element and the article were opened
-    at = 0
+    at, last_tag = 0, page.rfind(">")
 
     def end_line() -> None:
         text = " ".join("".join(words).split())
@@ -90,7 +90,7 @@ def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[str, bool, b
             lines.append((text, not (article_from is not None and block in PROSE), article_from is not None))
         words.clear()
 
-    while piece := _PIECE.match(page, at):
+    while at <= last_tag and (piece := _PIECE.match(page, at)):
         at = piece.end()
         if piece[4]:
             if skip_from is None:
@@ -138,6 +138,8 @@ def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[str, bool, b
                 skip_from = len(opened) - 1
             elif name in {"article", "main"} and article_from is None:
                 article_from = len(opened) - 1
+    if skip_from is None:  # no tag ends behind this place, so the rest is text
+        words.append(html.unescape(page[at:].partition("<!--")[0]))
     end_line()
     return lines, around
 

@@ -52,9 +52,14 @@ def share_out(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str,
     ``leaves`` has the level columns and ``tokens``.  Children with the least
     supply for their weight are filled first; what remains is split by weight
     among the others, which is the highest common level that uses up the
-    parent's budget.  Values with a weight of 0 get nothing.
+    parent's budget.  Values with a weight of 0 get nothing, at any level, and
+    their tokens count towards no parent's supply.
     """
-    tree = leaves.withColumn("supply", F.col("tokens") * epochs)
+    barred = F.lit(False)
+    for level in levels:
+        unwanted = [value for value, w in weights.get(level, {}).items() if w <= 0]
+        barred = barred | F.coalesce(F.col(level).isin(unwanted), F.lit(False))
+    tree = leaves.withColumn("supply", F.when(barred, 0).otherwise(F.col("tokens") * epochs))
     budgets = None
     for depth, level in enumerate(levels):
         above, here = levels[:depth], levels[:depth + 1]
@@ -82,13 +87,14 @@ def _draw(seed: int, epoch: Column, doc_id: Column) -> Column:
 
 
 def draw_mix(docs: DataFrame, tree: dict[str, Column], tokens: Column, weights: dict[str, dict[str, float]],
-             budget: float, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
+             budget: float, epochs: int = EPOCHS, seed: int = SEED, only_rows: bool = False) -> DataFrame:
     """Draw rows of ``docs`` to meet the weights of a source tree.
 
     ``budget`` is the size of the mix as a share of all tokens.  The result has
     the columns of ``docs``, the levels of ``tree``, ``n_tokens`` and ``epoch``
     (from 1), with one row per row and epoch in which it is drawn; own columns
-    of the same names are replaced.  A null level value counts as an empty one.
+    of the same names are replaced.  With ``only_rows`` it has the rows of ``docs``
+    just as they were, and nothing else.  A null level value counts as an empty one.
     Rows without tokens take no budget and are drawn when their place comes up.
     Rows that share an id, or have none, share a place and are drawn together or
     not at all.  An empty table, or one without tokens, gives no rows.
@@ -126,6 +132,8 @@ def draw_mix(docs: DataFrame, tree: dict[str, Column], tokens: Column, weights:
     partly = (F.col("left") > 0) & (_draw(seed, F.col("whole"), F.col("id")) < F.col("at"))
     times = F.col("whole") + F.coalesce(partly, F.lit(False)).cast("long")
     drawn = drawn.filter(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), times)))
+    if only_rows:
+        return drawn.select("row.*")
     own = [F.col("row")[c].alias(c) for c in docs.columns if c not in {*levels, "n_tokens", "epoch"}]
     return drawn.select(*own, "leaf.*", "n_tokens", "epoch")
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 SHINGLE_WORDS = 5
+#: Texts are hashed in blocks of this many bytes.
+BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -49,19 +51,41 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word of ``text``, in order."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+def _word_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and unmixed hash of every word in some bytes."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, dtype=np.uint64)
     up, down = _POWERS.upto(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LOWER[data] * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return starts, ends, (sums[ends] - sums[starts]) * down[starts]
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One 64-bit hash per word of ``text``, in order.
+
+    Long texts are hashed in blocks, so memory beyond the text itself grows with
+    its words only.  A word that runs across blocks is put together again.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+    found = [np.empty(0, dtype=np.uint64)]
+    running = 0  # length so far of a word that the last block cut
+    for at in range(0, len(data), BLOCK_BYTES):
+        part = data[at:at + BLOCK_BYTES]
+        starts, ends, sums = _word_sums(part)
+        if running and len(starts) and starts[0] == 0:
+            rest = int(sums[0]) * pow(_BASE, running, 1 << 64)
+            found[-1][-1] = (int(found[-1][-1]) + rest) & _MASK
+            running = running + len(part) if ends[0] == len(part) else 0
+            starts, ends, sums = starts[1:], ends[1:], sums[1:]
+        else:
+            running = 0
+        if len(starts):
+            found.append(sums)
+            running = int(ends[-1] - starts[-1]) if ends[-1] == len(part) else 0
+    return mix(np.concatenate(found))
 
 
 def shingle_set(text: str | None) -> np.ndarray:

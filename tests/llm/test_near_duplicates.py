@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import corpus_pipeline
-from sluice.llm import components, minhash
+from sluice.llm import components, minhash, shingles
 from tests.llm import helpers
 
 
@@ -71,3 +72,19 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (7, 7), (90, 95)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
+
+
+def test_hashes_do_not_depend_on_blocks(monkeypatch):
+    texts = [t and t[:200] for t in helpers.ODD_TEXTS] + ["a" * 50, " ab  cd" * 9, "x " + "y" * 20 + " z", "Été ABC\tabc"]
+    whole = [shingles.word_hashes(t).tolist() for t in texts]
+    for size in (1, 2, 3, 7):
+        monkeypatch.setattr(shingles, "BLOCK_BYTES", size)
+        assert [shingles.word_hashes(t).tolist() for t in texts] == whole
+
+
+def test_very_long_text_needs_little_memory():
+    text = "some words of a made-up text " * 1_700_000  # 49 MB
+    tracemalloc.start()
+    assert len(shingles.shingle_set(text)) == 6
+    assert tracemalloc.get_traced_memory()[1] < 12 * len(text)
+    tracemalloc.stop()

@@ -54,6 +54,20 @@ def test_budgets_follow_weights_and_shortages_stay_near(spark):
     assert found == pytest.approx({("x", "a"): 70, ("x", "b"): 10, ("y", "a"): 80, ("z", "a"): 0})
 
 
+def test_zero_weights_cost_no_budget(spark):
+    leaves = spark.createDataFrame([("x", "a", 1000), ("x", "b", 10), ("y", "a", 0), ("y", "b", 1000)],
+                                   "domain string, lang string, tokens long")
+    found = {(r.domain, r.lang): r.budget for r in mixing.share_out(
+        leaves, ["domain", "lang"], {"lang": {"a": 0.0}}, 160, 1).collect()}
+    assert found == pytest.approx({("x", "a"): 0, ("x", "b"): 10, ("y", "a"): 0, ("y", "b"): 150})
+
+
+def test_drawn_rows_stay_as_they_were(spark):
+    docs = helpers.odd_documents(spark)
+    rows = mixing.draw_mix(docs, mixing.corpus_tree(), mixing.token_estimate(), {}, 1.0, epochs=1, only_rows=True)
+    assert rows.columns == docs.columns and set(rows.collect()) <= set(docs.collect()) and rows.count() > 10
+
+
 @pytest.mark.parametrize("epochs", [1, 3])
 def test_mix_takes_the_first_rows_that_fit(spark, epochs):
     rng = random.Random(7)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -141,3 +142,11 @@ def test_shared_lines_are_a_longest_common_subsequence():
         found = html_text.shared_lines(a, b)
         rest = iter(b)
         assert len(found) == best[-1][-1] and all(a[i] in rest for i in found) and found == sorted(set(found))
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    started = time.process_time()
+    page = "<p>Story</p>" + "<a " * 300_000
+    assert [line for line, _ in html_text.text_lines(page)] == ["Story", ("<a " * 300_000).strip()]
+    assert html_text.text_lines("<p>a &amp; b <!-- never closed <b") == html_text.text_lines("<p>a &amp; b")
+    assert time.process_time() - started < 10

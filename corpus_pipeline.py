@@ -40,7 +40,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Draw four fifths of the tokens by the corpus weights, each document at most once."""
     return mixing.draw_mix(docs, mixing.corpus_tree(), mixing.token_estimate(), mixing.WEIGHTS, mixing.BUDGET,
-                           epochs=1).select(docs.columns)
+                           epochs=1, only_rows=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir``.  Only when a session
     has none (a local or test session) is a fresh local folder created and
     registered as the checkpoint folder, so every later call agrees on it.
+    On a cluster the setting is required: its machines share no local folder.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -50,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application subfolder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="sluice-")
     spark.sparkContext.setCheckpointDir(local)
     return local

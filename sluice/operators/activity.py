@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions import times
+from sluice.functions import times, tokens
 from sluice.operators import routing
 from sluice.operators.sketches import distinct_estimate
 
@@ -132,3 +132,29 @@ def phrase_near_misses(accepted: DataFrame, phrase: str) -> DataFrame:
     text = F.col("tweet_txt")
     return (accepted.filter(F.lower(text).contains(phrase.lower()) & ~text.contains(phrase))
             .select("message_id", "tweet_id", "tweet_txt"))
+
+
+def authors_per_word(accepted: DataFrame) -> DataFrame:
+    """Distinct authors per publish hour and word; the null word counts all authors of the hour."""
+    with_total = F.concat(F.array_distinct(tokens.words("tweet_txt")), F.array(F.lit(None).cast("string")))
+    used = accepted.select(times.bucket_start("publish_time", times.MS_PER_HOUR).alias("hour"), "user_id",
+                           F.explode(with_total).alias("word"))
+    return used.distinct().groupBy("hour", "word").agg(F.count(F.lit(1)).alias("authors"))
+
+
+def trending_words(authors: DataFrame, hours: int = 24) -> DataFrame:
+    """Words with more authors in an hour than their share of the ``hours`` before it suggests.
+
+    ``authors`` comes from :func:`authors_per_word`.  ``expected`` is the
+    hour's number of authors times the word's earlier share of authors, where
+    one imaginary author has used every word.  ``score`` is the excess over it
+    in units of its spread.  Hours without tweets add nothing.
+    """
+    day = Window.partitionBy("word").orderBy(F.unix_seconds("hour")).rangeBetween(-3600 * hours, -1)
+    known = authors.withColumn("earlier", F.coalesce(F.sum("authors").over(day), F.lit(0)))
+    totals = known.filter("word IS NULL").select("hour", F.col("authors").alias("all_authors"),
+                                                 F.col("earlier").alias("all_earlier"))
+    expected = F.col("all_authors") * (F.col("earlier") + 1) / (F.col("all_earlier") + 1)
+    return (known.filter("word IS NOT NULL").join(totals, "hour").withColumn("expected", expected)
+            .withColumn("score", (F.col("authors") - F.col("expected")) / F.sqrt(F.col("expected") + 1))
+            .filter("score > 0").select("hour", "word", "authors", "expected", "score"))

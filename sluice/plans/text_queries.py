@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import times, tokens
-from sluice.operators import counting, quality, sketches, windows
+from sluice.operators import concordance, counting, quality, sketches, windows
 from sluice.plans import jobs
 from sluice.session import ensure_checkpoint_dir, run_dir
 from sluice.sources import text
@@ -228,6 +228,25 @@ def file_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
         "file_id", "rank", "word", "count", F.col("groups").alias("files"), "score")
 
 
+KEYWORD_CONCORDANCE_SQL = r"""
+WITH w AS (
+  SELECT file_id, line_no, line_id, (generate_subscripts(words, 1) - 1)::INTEGER AS position, unnest(words) AS word
+  FROM (SELECT *, regexp_extract_all(line, '\p{L}+') AS words FROM text_lines)),
+c AS (
+  SELECT file_id, line_no, line_id, position,
+         coalesce(string_agg(word, ' ') OVER (f ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '') AS before, word,
+         coalesce(string_agg(word, ' ') OVER (f ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '') AS after
+  FROM w WINDOW f AS (PARTITION BY file_id ORDER BY line_no, line_id, position))
+SELECT * FROM c WHERE regexp_full_match(word, 'Flourish|stomach')
+"""
+
+
+def keyword_concordance(spark: SparkSession, base_dir: str, pattern: str = counting.DEFAULT_FILTER_PATTERN,
+                        width: int = 5) -> DataFrame:
+    """Every place where the filter's words occur, with the ``width`` words before and after."""
+    return concordance.concordance(_lines(spark, base_dir), pattern, width)
+
+
 # -- jobs ----------------------------------------------------------------------
 
 WORD_COUNT_JOB_SQL = r"""

@@ -244,6 +244,15 @@ def top_words_per_hour(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
     return ranked.select("hour", F.col("rank").cast("int"), "word", "count")
 
 
+def trending_words_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each hour that more authors use than the day before suggests."""
+    ensure_checkpoint_dir(spark)
+    authors = activity.authors_per_word(accepted_archive(spark, base_dir, ["user_id", "tweet_txt"])).checkpoint()
+    ranked = counting.top_k_per_group(activity.trending_words(authors), ["hour"], k,
+                                      [F.round("score", 6).desc(), F.col("word").asc()])
+    return ranked.select("hour", F.col("rank").cast("int"), "word", "authors", "expected", "score")
+
+
 def approx_top_words(spark: SparkSession, base_dir: str, phi: float = 0.001) -> DataFrame:
     """Heavy-hitter words of accepted tweets with their counts."""
     words = tokens.explode_words(accepted_archive(spark, base_dir, ["tweet_txt"]), "tweet_txt")

@@ -23,6 +23,7 @@ PAIRS = [
     (text_queries.filtered_count_job, text_queries.FILTERED_COUNT_JOB_SQL),
     (text_queries.windowed_count_job, text_queries.WINDOWED_COUNT_JOB_SQL),
     (text_queries.file_keywords, text_queries.FILE_KEYWORDS_SQL),
+    (text_queries.keyword_concordance, text_queries.KEYWORD_CONCORDANCE_SQL),
     (text_queries.expected_counts_check, text_queries.EXPECTED_COUNTS_CHECK_SQL),
     (tweet_queries.arrival_rate_per_minute, tweet_queries.ARRIVAL_RATE_PER_MINUTE_SQL),
     (tweet_queries.duplicate_deliveries, tweet_queries.DUPLICATE_DELIVERIES_SQL),

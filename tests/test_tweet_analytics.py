@@ -287,3 +287,23 @@ def test_classified_and_general_tables(spark, sf001, accepted):
     for route, fn in (("classified", tq.classified_tweets), ("general", tq.general_tweets)):
         _check(spark, sf001, fn, [(m["tweet_id"], m["text"], m["t"], m["user_id"], m["screen_name"])
                                   for m in accepted if m["route"] == route])
+
+
+def test_trending_words(spark, sf001, accepted):
+    users = collections.defaultdict(set)
+    for m in accepted:
+        for word in {None, *WORD.findall(m["text"])}:
+            users[_bucket(m["publish"], 3600000), word].add(m["user_id"])
+    hours = collections.defaultdict(list)
+    for (hour, word), found in users.items():
+        if word is not None:
+            day = [hour - dt.timedelta(hours=h) for h in range(1, 25)]
+            p, m = (sum(len(users.get((h, w), ())) for h in day) for w in (word, None))
+            expected = len(users[hour, None]) * (p + 1) / (m + 1)
+            score = (len(found) - expected) / math.sqrt(expected + 1)
+            if score > 0:
+                hours[hour].append((-round(score, 6), word, len(found), round(expected, 6)))
+    want = {(hour, i + 1, *row) for hour, rows in hours.items() for i, row in enumerate(sorted(rows)[:10])}
+    got = tq.trending_words_job(spark, sf001).collect()
+    assert {(helpers.norm(r.hour), r["rank"], -round(r.score, 6), r.word, r.authors, round(r.expected, 6))
+            for r in got} == want

@@ -123,6 +123,50 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         likeness(F.col("found"), F.col("next_found")).alias("near_next"))
 
 
+def find_alike(docs: DataFrame, wanted: Column, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """All texts whose fingerprints are alike to ``least`` or more to one of the ``wanted`` rows.
+
+    Rows with equal fingerprints form a class, named by its smallest id.  The
+    first table holds one row per wanted class and class alike to it:
+    ``class_id``, ``other_id``, ``likeness``.  The second gives each ``doc_id``
+    its ``class_id``, so copies are never paired with each other.  Rows without
+    an id or with an empty text are in neither.
+
+    Sets are partitioned by size, so that alike ones lie in the same or in
+    neighbouring partitions.  There they meet only through their rarest
+    signatures: two sets can't be alike without sharing one of those.
+    """
+    keyed = docs.filter("doc_id IS NOT NULL").select(
+        "doc_id", F.coalesce(wanted, F.lit(False)).alias("wanted"), F.explode(F.array(signatures(F.col("text")))).alias("found"))
+    keyed = save(keyed.filter(F.size("found") > 0).withColumns(
+        {"key_a": F.xxhash64("found"), "key_b": F.xxhash64(F.lit(1), "found")}), "spot-sets")
+    keys = ["key_a", "key_b"]
+    classes = save(keyed.groupBy(*keys).agg(F.min("doc_id").alias("class_id"), F.max("wanted").alias("wanted")), "spot-classes")
+    members = keyed.join(classes.drop("wanted"), keys).select("doc_id", "class_id")
+    # Rows that share an id can lead several classes, so the keys stay part of a class's name here.
+    sets = keyed.drop("wanted").join(classes.withColumnRenamed("class_id", "doc_id"), [*keys, "doc_id"])
+    sets = save(sets.dropDuplicates(keys).select(F.struct(*keys).alias("key"), F.col("doc_id").alias("id"), "wanted", "found"),
+                "spot-distinct")
+
+    spots = sets.select("key", "wanted", F.size("found").alias("n"), F.explode("found").alias("spot"))
+    common = spots.groupBy("spot").agg(F.count("*").alias("sets"))
+    ranked = spots.join(common, "spot").groupBy("key", "wanted", "n").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "spot"))).alias("ranked"))
+    rarest = F.slice("ranked", F.lit(1), (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int"))
+    part = F.floor(F.log("n") / (-F.log(F.lit(least)) + 1e-9))
+    rare = save(ranked.select("key", "wanted", "n", part.alias("part"), F.explode(rarest).alias("rare"))
+                .select("key", "wanted", "n", "part", "rare.spot"), "spot-rare")
+
+    asked = rare.filter("wanted").select(F.col("key").alias("asked"), F.col("n").alias("size"), "spot",
+                                         F.explode(F.sequence(F.col("part") - 1, F.col("part") + 1)).alias("part"))
+    near = (F.least("n", "size") >= F.greatest("n", "size") * least - 1e-9) & (F.col("key") != F.col("asked"))
+    pairs = asked.join(rare, ["part", "spot"]).filter(near).select("asked", "key").distinct()
+    one = sets.select(F.col("key").alias("asked"), F.col("id").alias("class_id"), F.col("found").alias("asked_found"))
+    links = pairs.join(one, "asked").join(sets.select("key", F.col("id").alias("other_id"), "found"), "key")
+    links = links.select("class_id", "other_id", likeness(F.col("asked_found"), F.col("found"), least - 1e-9).alias("likeness"))
+    return links.filter(F.col("likeness") >= least), members
+
+
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of all ``documents`` and of their edited texts."""
     return fingerprint_edits(spark.read.parquet(table_path(base_dir, "documents")))

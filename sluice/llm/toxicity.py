@@ -115,17 +115,19 @@ def votes(texts: pd.Series, place: dict[str, int]) -> np.ndarray:
     return out
 
 
-def posterior_labels(vote: np.ndarray, label: np.ndarray, rounds: int = 10, trust: float = 0.99) -> np.ndarray:
+def posterior_labels(vote: np.ndarray, label: np.ndarray, rounds: int = 50, start: float = 0.9) -> np.ndarray:
     """Probability of each document being toxic under a generative model of the votes.
 
     A voter fires on toxic and on other documents at its own two rates, which
     expectation maximisation estimates.  Voters that fire together on
     documents of the same kind repeat each other; each one's evidence is
     divided by the sum of its correlations within a kind, so a word and its
-    stems count about once.  The given labels are one more voter, right with
-    probability ``trust``.
+    stems count about once.  The given labels are one more voter, whose rates
+    are estimated too; ``start`` is how often they are right at first.  The
+    estimates are final when no document's probability moves by a hundredth.
     """
-    p = np.clip(label.astype(float), 1 - trust, trust)
+    marked = label >= 0.5
+    p = np.where(marked, start, 1 - start)
     for _ in range(rounds):
         kinds = (p, 1 - p)
         rates = [(w @ vote + 0.5 * vote.mean(axis=0)) / (w.sum() + 0.5) for w in kinds]
@@ -139,9 +141,13 @@ def posterior_labels(vote: np.ndarray, label: np.ndarray, rounds: int = 10, trus
         weight = 1 / np.maximum(1, (repeats * (repeats > 0.1)).sum(axis=1))
         on, off = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
         share = np.clip(p.mean(), 1e-3, 1 - 1e-3)
-        human = np.where(label >= 0.5, 1, -1) * np.log(trust / (1 - trust))
-        log_odds = np.log(share / (1 - share)) + vote @ (weight * (on - off)) + (weight * off).sum() + human
-        p = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        # One imaginary document of each kind keeps the labels' own rates off 0 and 1.
+        hit, slip = ((w @ marked + first) / (w.sum() + 1) for w, first in zip(kinds, (start, 1 - start)))
+        given = np.where(marked, np.log(hit / slip), np.log((1 - hit) / (1 - slip)))
+        log_odds = np.log(share / (1 - share)) + vote @ (weight * (on - off)) + (weight * off).sum() + given
+        before, p = p, 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        if np.abs(p - before).max(initial=0) < 0.01:
+            break
     return p
 
 

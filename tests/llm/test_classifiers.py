@@ -42,3 +42,17 @@ def test_trees_learn_an_interaction():
 def test_disguised_and_repeated_words():
     found = toxicity.terms("M0ron moronic MORON!!")
     assert {"moron$", "moronic$", "moro", "moro+"} <= found
+
+
+def test_label_model_corrects_wrong_labels():
+    rng = np.random.default_rng(4)
+    truth = rng.random(6000) < 0.2
+    votes = (rng.random((6000, 12)) < np.where(truth[:, None], 0.6, 0.03)).astype(np.float32)
+    given = np.where(rng.random(6000) < 0.1, ~truth, truth)
+    judged = toxicity.posterior_labels(votes, given.astype(float)) >= 0.5
+    # The best possible judgement knows all rates that the table was drawn with.
+    odds = np.log(0.2 / 0.8) + votes @ np.full(12, np.log(0.6 / 0.03)) + (1 - votes) @ np.full(12, np.log(0.4 / 0.97))
+    best = odds + np.where(given, 1, -1) * np.log(0.9 / 0.1) >= 0
+    wrong, fewest = (judged != truth).sum(), (best != truth).sum()
+    assert (given != truth).sum() > 500
+    assert wrong <= fewest + 12

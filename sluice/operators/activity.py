@@ -1,7 +1,7 @@
 """Ingest and author activity over routed messages.
 
-Every grouping here is an aggregate with map-side partial results, so a hot
-key (one automated account sends about a tenth of all tweets) is combined
+Groupings by author or time are aggregates with map-side partial results, so a
+hot key (one automated account sends about a tenth of all tweets) is combined
 inside each input partition before the shuffle.
 """
 
@@ -135,11 +135,19 @@ def phrase_near_misses(accepted: DataFrame, phrase: str) -> DataFrame:
 
 
 def authors_per_word(accepted: DataFrame) -> DataFrame:
-    """Distinct authors per publish hour and word; the null word counts all authors of the hour."""
+    """Distinct authors per publish hour and word; the null word counts all authors of the hour.
+
+    Few words repeat within one author's hour, so combining them before the
+    shuffle would hold nearly every word of a task's tweets in memory.  They
+    are shuffled as they come instead, and after a sort, which can spill, only
+    the first of each author, hour and word counts.
+    """
     with_total = F.concat(F.array_distinct(tokens.words("tweet_txt")), F.array(F.lit(None).cast("string")))
     used = accepted.select(times.bucket_start("publish_time", times.MS_PER_HOUR).alias("hour"), "user_id",
                            F.explode(with_total).alias("word"))
-    return used.distinct().groupBy("hour", "word").agg(F.count(F.lit(1)).alias("authors"))
+    same = Window.partitionBy("hour", "word", "user_id").orderBy("user_id")
+    firsts = used.withColumn("_again", F.lag(F.lit(True)).over(same)).filter("_again IS NULL")
+    return firsts.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("authors"))
 
 
 def trending_words(authors: DataFrame, hours: int = 24) -> DataFrame:

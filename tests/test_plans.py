@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from sluice.operators import activity
 from sluice.plans import text_queries, tweet_queries
 
 
@@ -44,3 +47,17 @@ def test_forgetting_redeliveries_needs_no_sort(spark, sf001):
         assert "SortAggregate" not in _plan(query(spark, sf001))
     lag = _plan(tweet_queries.delivery_lag_quantiles(spark, sf001))
     assert "data:string" not in lag
+
+
+def test_words_of_authors_are_shuffled_before_they_are_combined(spark):
+    # Tweets made up for this test.
+    first, second = (dt.datetime(2026, 3, 2, h, 5, tzinfo=dt.timezone.utc) for h in (9, 10))
+    tweets = [(first, "1", "red red kite"), (first, "1", "red fox"), (first, "2", "red"), (second, "1", "red"),
+              (second, "3", None)]
+    counts = activity.authors_per_word(
+        spark.createDataFrame(tweets, "publish_time timestamp, user_id string, tweet_txt string"))
+    where_read = _plan(counts).rpartition("Exchange ")[2]
+    assert "Generate explode" in where_read
+    assert "Aggregate" not in where_read and "Sort" not in where_read
+    got = {(r.h, r.word): r.authors for r in counts.selectExpr("hour(hour) AS h", "word", "authors").collect()}
+    assert got == {(9, "red"): 2, (9, "kite"): 1, (9, "fox"): 1, (9, None): 2, (10, "red"): 1, (10, None): 2}
